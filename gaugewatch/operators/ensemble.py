@@ -18,7 +18,9 @@ from gaugewatch.schema import DEFAULTS, FEATURES
 
 def replicate(df: DataFrame, replicas: int = 3) -> DataFrame:
     """P copies of each row, tagged ``replica`` 0..P-1."""
-    return df.withColumn("replica", F.explode(F.sequence(F.lit(0), F.lit(replicas - 1))).cast("int"))
+    return df.withColumn("replica", F.explode(F.sequence(F.lit(0), F.lit(replicas - 1)))).withColumn(
+        "replica", F.col("replica").cast("int")
+    )
 
 
 def bucket_start(interval_ms: int = DEFAULTS.interval_ms) -> Column:

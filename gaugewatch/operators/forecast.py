@@ -46,15 +46,21 @@ def forecast_native(
 def forecast_batch(
     numbered: DataFrame,
     keys: Sequence[str],
-    model: BatchModel,
+    model: BatchModel | dict,
     stride: int = DEFAULTS.stride,
     horizon_ms: int = DEFAULTS.horizon_ms,
     extra: Sequence[str] = (),
+    by: str | None = None,
 ) -> DataFrame:
-    """Forecasts of a batch (NumPy) model from numbered clean readings."""
+    """Forecasts of a batch (NumPy) model from numbered clean readings.
+
+    With ``by``, ``model`` maps each value of that column to a model of the same
+    window size; the column must be constant within a series.
+    """
     keys = list(keys)
     extra = list(extra)
-    size = model.window_size
+    models = model if isinstance(model, dict) else None
+    size = next(iter(models.values())).window_size if models else model.window_size
     framed, _ = window_frame(numbered, keys, size)
     cols = [*keys, *extra, "data_id", "ts_ms", "n", *FEATURES, "_chunk", "_own_chunk"]
     framed = framed.select(*cols)
@@ -83,7 +89,8 @@ def forecast_batch(
             return result
         x = pdf[list(FEATURES)].to_numpy(dtype=np.float32)
         windows = np.lib.stride_tricks.sliding_window_view(x, size, axis=0)[rows - (size - 1)]
-        pred = model.predict(np.ascontiguousarray(windows)).astype(np.float64)
+        chosen = models[pdf[by].iloc[0]] if models else model
+        pred = chosen.predict(np.ascontiguousarray(windows)).astype(np.float64)
         for j, f in enumerate(FEATURES[:n_feat]):
             result[f] = pred[:, j]
         return result

@@ -27,7 +27,7 @@ from gaugewatch.operators.filters import is_outlier
 from gaugewatch.operators.forecast import forecast
 from gaugewatch.operators.scoring import score
 from gaugewatch.schema import DEFAULTS, FEATURES, DetectorParams
-from gaugewatch.sinks import text
+from gaugewatch.sinks import tables, text
 from gaugewatch.sources.readings import ingest_readings, read_sensor_readings, rejected_readings
 
 SCORE_COLUMNS = ("data_id", "ts_ms", *FEATURES)
@@ -48,7 +48,11 @@ class Detection:
 
 
 def ensemble_forecast(
-    clean: DataFrame, keys: Sequence[str], model=None, params: DetectorParams = DEFAULTS
+    clean: DataFrame,
+    keys: Sequence[str],
+    model=None,
+    params: DetectorParams = DEFAULTS,
+    one_per_bucket: bool = True,
 ) -> DataFrame:
     """Forecasts of P replicas of the model, averaged per (series, bucket).
 
@@ -60,7 +64,8 @@ def ensemble_forecast(
     size = getattr(model, "window_size", params.window_size)
     if params.replicas == 1:
         fc = forecast(clean, keys, model, size=size, stride=params.stride, horizon_ms=params.horizon_ms)
-        return first_per_bucket(fc.drop("n"), keys, params.interval_ms)
+        fc = fc.drop("n")
+        return first_per_bucket(fc, keys, params.interval_ms) if one_per_bucket else fc
     rkeys = [*keys, "replica"]
     copies = replicate(clean, params.replicas)
     fc = forecast(copies, rkeys, model, size=size, stride=params.stride, horizon_ms=params.horizon_ms)
@@ -74,15 +79,20 @@ def detect_anomalies(
     keys: Sequence[str] = ("sensor_id",),
     params: DetectorParams = DEFAULTS,
     model=None,
+    one_per_bucket: bool = True,
 ) -> Detection:
-    """The detector over valid readings (one row per series key and data_id)."""
+    """The detector over valid readings (one row per series key and data_id).
+
+    ``one_per_bucket`` keeps one forecast per series and bucket, as the
+    ensemble stage does; without it every window's forecast is scored.
+    """
     keys = list(keys)
     flagged = readings.select(*keys, "data_id", "ts_ms", *FEATURES).withColumn(
         "is_outlier", is_outlier(params.outlier_threshold)
     )
     clean = flagged.filter(~F.col("is_outlier")).drop("is_outlier")
     outliers = flagged.filter(F.col("is_outlier")).drop("is_outlier")
-    forecasts = ensemble_forecast(clean, keys, model, params)
+    forecasts = ensemble_forecast(clean, keys, model, params, one_per_bucket)
     scores = score(clean, forecasts, keys, params.alert_threshold).select(
         *keys, *SCORE_COLUMNS, "pred_data_id", *[f"pred_{f}" for f in FEATURES], "distance", "is_alert"
     )
@@ -121,8 +131,8 @@ def run_detection(
     rejected_readings(raw).write.mode("overwrite").parquet(f"{base}/rejected")
 
     flagged = ingest_readings(raw).withColumn("is_outlier", is_outlier(params.outlier_threshold))
-    flagged.write.mode("overwrite").partitionBy("is_outlier").parquet(f"{base}/readings")
-    staged = spark.read.parquet(f"{base}/readings")
+    tables.write_flagged(flagged, f"{base}/readings", "is_outlier")
+    staged = tables.read_flagged(spark, f"{base}/readings", "is_outlier")
     det = detect_anomalies(staged.drop("is_outlier"), keys, params, model)
     clean = staged.filter(~F.col("is_outlier")).drop("is_outlier")
     outliers = staged.filter(F.col("is_outlier")).drop("is_outlier")
@@ -136,8 +146,8 @@ def run_detection(
     scores = score(clean, forecasts, keys, params.alert_threshold).select(
         *keys, *SCORE_COLUMNS, "pred_data_id", *[f"pred_{f}" for f in FEATURES], "distance", "is_alert"
     )
-    scores.write.mode("overwrite").partitionBy("is_alert").parquet(f"{base}/score_table")
-    scores = spark.read.parquet(f"{base}/score_table")
+    tables.write_flagged(scores, f"{base}/score_table", "is_alert")
+    scores = tables.read_flagged(spark, f"{base}/score_table", "is_alert")
     text.write_lines(text.score_lines(scores, keys), f"{base}/scores", keys)
     result = Detection(clean, outliers, forecasts, scores)
     text.write_lines(text.alert_records(result.alerts, keys), f"{base}/alerts", keys)

@@ -41,10 +41,15 @@ def alert_records(alerts: DataFrame, keys: Sequence[str] = ("sensor_id",)) -> Da
     return alerts.select(*keys, F.concat_ws("\n", alert_header(), alert_line()).alias("line"))
 
 
+def _key_columns(df: DataFrame, keys: Sequence[str]) -> list:
+    """Series keys from the folder names; an output with no rows has no folders."""
+    return [(F.col(k) if k in df.columns else F.lit(None)).cast("long").alias(k) for k in keys]
+
+
 def read_lines(spark: SparkSession, path: str, keys: Sequence[str] = ("sensor_id",)) -> DataFrame:
     """Read a text output back: its series keys and each line."""
     df = spark.read.text(path)
-    cols = [F.col(k).cast("long").alias(k) for k in keys]
+    cols = _key_columns(df, keys)
     return df.select(*cols, F.col("value").alias("line"))
 
 
@@ -55,6 +60,6 @@ def read_alert_lines(spark: SparkSession, path: str, keys: Sequence[str] = ("sen
     position of a line in its file is known.
     """
     df = spark.read.option("wholetext", "true").text(path)
-    cols = [F.col(k).cast("long").alias(k) for k in keys]
+    cols = _key_columns(df, keys)
     lines = df.select(*cols, F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")))
     return lines.select(*keys, (F.col("pos") % 2 + 1).cast("int").alias("seq"), F.col("col").alias("line"))
