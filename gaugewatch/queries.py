@@ -28,6 +28,7 @@ from gaugewatch.session import run_dir
 from gaugewatch.sinks import tables, text
 from gaugewatch.sources import legacy
 from gaugewatch.sources import readings as src
+from gaugewatch.streaming import jobs as streams
 
 KEYS = ["sensor_id"]
 # Replica count of the ensemble jobs.
@@ -40,6 +41,11 @@ def _path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def _stream_path(tables_dir: str, name: str) -> str:
+    """A stream source watches a folder or a glob; this glob matches exactly the table's file."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def _raw(spark: SparkSession, d: str) -> DataFrame:
     return src.read_sensor_readings(spark, _path(d, "sensor_readings"))
 
@@ -428,3 +434,99 @@ def rescore_legacy_runs(spark: SparkSession, d: str) -> DataFrame:
     return s.select(
         "run", "data_id", "pred_data_id", "ts_ms", *FEATURES, *PRED_FEATURES, "distance", "is_alert"
     )
+
+
+# Streams ------------------------------------------------------------------------------
+# Each job drains the files that have landed (trigger availableNow) through a
+# checkpointed streaming query and returns its output table, read back.
+
+
+def stream_ingest_readings(spark: SparkSession, d: str) -> DataFrame:
+    """Reading files ingested as a stream: validated, landed once per batch, merged on read."""
+    base = run_dir(spark, "stream_ingest_readings")
+    streams.ingest_stream(spark, _stream_path(d, "sensor_readings"), f"{base}/table", f"{base}/_chk")
+    return streams.read_ingested(spark, f"{base}/table")
+
+
+def stream_split_readings(spark: SparkSession, d: str) -> DataFrame:
+    """Incoming readings split into clean and outlier outputs, each row exactly once."""
+    base = run_dir(spark, "stream_split_readings")
+    streams.split_stream(spark, _stream_path(d, "sensor_readings"), f"{base}/split", f"{base}/_chk")
+    return tables.read_flagged(spark, f"{base}/split", "is_outlier").select(
+        *KEYS, "data_id", "ts_ms", *FEATURES, "is_outlier"
+    )
+
+
+def stream_count_windows(spark: SparkSession, d: str) -> DataFrame:
+    """Each sensor's last 100 clean readings kept across micro-batches; a window per arrival."""
+    base = run_dir(spark, "stream_count_windows")
+    streams.windows_stream(spark, _stream_path(d, "sensor_readings"), f"{base}/windows", f"{base}/_chk", "windows")
+    return spark.read.parquet(f"{base}/windows").select(*KEYS, "n", "data_id", "size", "data_ids")
+
+
+def stream_forecast_readings(spark: SparkSession, d: str) -> DataFrame:
+    """A window-mean forecast on every arrival of a clean reading, appended to a forecast table."""
+    base = run_dir(spark, "stream_forecast_readings")
+    streams.windows_stream(spark, _stream_path(d, "sensor_readings"), f"{base}/forecasts", f"{base}/_chk", "forecasts")
+    return spark.read.parquet(f"{base}/forecasts").select(*KEYS, "n", "data_id", "ts_ms", *FEATURES)
+
+
+def stream_score_forecasts(spark: SparkSession, d: str) -> DataFrame:
+    """Clean readings joined with streamed forecasts on equal time per sensor; scores and alerts."""
+    base = run_dir(spark, "stream_score_forecasts")
+    streams.detect_stream(spark, _stream_path(d, "sensor_readings"), base)
+    return tables.read_flagged(spark, f"{base}/scores", "is_alert").select(*reports.SCORE_COLUMNS)
+
+
+def stream_detect_anomalies(spark: SparkSession, d: str) -> DataFrame:
+    """The whole detector over the reading stream, feeding all five text outputs."""
+    base = run_dir(spark, "stream_detect_anomalies")
+    streams.detect_stream(spark, _stream_path(d, "sensor_readings"), base)
+    streams.write_text_outputs(spark, base)
+    parts = [
+        text.read_lines(spark, f"{base}/clean").select(F.lit("clean").alias("output"), *KEYS, "line"),
+        text.read_lines(spark, f"{base}/outliers").select(F.lit("outliers").alias("output"), *KEYS, "line"),
+        text.read_lines(spark, f"{base}/predictions").select(F.lit("predictions").alias("output"), *KEYS, "line"),
+        text.read_lines(spark, f"{base}/scores_text").select(F.lit("scores").alias("output"), *KEYS, "line"),
+        text.read_alert_lines(spark, f"{base}/alerts").select(F.lit("alerts").alias("output"), *KEYS, "line"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def stream_ensemble(spark: SparkSession, d: str) -> DataFrame:
+    """Each bucket's replica average, emitted as soon as three forecasts arrived."""
+    base = run_dir(spark, "stream_ensemble")
+    streams.replica_ensemble_stage(spark, _stream_path(d, "replica_forecasts"), f"{base}/averaged", f"{base}/_chk")
+    return spark.read.parquet(f"{base}/averaged")
+
+
+def stream_lateness(spark: SparkSession, d: str) -> DataFrame:
+    """The streamed ensemble accepting forecasts up to 200 ms after their bucket ends."""
+    base = run_dir(spark, "stream_lateness")
+    params = DetectorParams(lateness_ms=DEFAULTS.lateness_ms)
+    streams.replica_ensemble_stage(spark, _stream_path(d, "replica_forecasts"), f"{base}/averaged", f"{base}/_chk",
+                                   params=params)
+    return spark.read.parquet(f"{base}/averaged")
+
+
+def stream_join_forecasts(spark: SparkSession, d: str) -> DataFrame:
+    """The clean-reading stream joined to the replica-forecast stream on equal time per sensor."""
+    base = run_dir(spark, "stream_join_forecasts")
+    streams.replica_join_stage(spark, _stream_path(d, "sensor_readings"), _stream_path(d, "replica_forecasts"),
+                               f"{base}/pairs", f"{base}/_chk")
+    return spark.read.parquet(f"{base}/pairs")
+
+
+def stream_score_replica_forecasts(spark: SparkSession, d: str) -> DataFrame:
+    """Replica forecasts averaged by quorum as they arrive, joined to clean readings and scored."""
+    base = run_dir(spark, "stream_score_replica_forecasts")
+    streams.replica_ensemble_stage(spark, _stream_path(d, "replica_forecasts"), f"{base}/averaged", f"{base}/_chk/avg")
+    streams.split_stream(spark, _stream_path(d, "sensor_readings"), f"{base}/split", f"{base}/_chk/split")
+    forecasts = spark.readStream.schema(spark.read.parquet(f"{base}/averaged").schema).parquet(f"{base}/averaged")
+    scores = streams.join_streams(streams.clean_stream(spark, f"{base}/split"), forecasts)
+    scores = scores.withColumn("distance", scoring.distance()).withColumn("is_alert", filters.is_alert())
+    streams._run(scores, f"{base}/scores", f"{base}/_chk/scores", streams.AVAILABLE_NOW)
+    return spark.read.parquet(f"{base}/scores").select(*reports.SCORE_COLUMNS)
