@@ -29,7 +29,7 @@ readings AS (
   SELECT * EXCLUDE (rk) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY sensor_id, data_id
-      ORDER BY arrival_ts DESC, ts_ms DESC, {_list("{f} DESC")}) AS rk
+      ORDER BY arrival_ts DESC, ts_ms DESC, {_list("{f} DESC")}, site_id DESC NULLS LAST) AS rk
     FROM valid)
   WHERE rk = 1
 ),
@@ -74,7 +74,7 @@ INGESTED_READINGS = f"""WITH {_VALID},
 ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY sensor_id, data_id
-    ORDER BY arrival_ts DESC, ts_ms DESC, {_list("{f} DESC")}) AS rk
+    ORDER BY arrival_ts DESC, ts_ms DESC, {_list("{f} DESC")}, site_id DESC NULLS LAST) AS rk
   FROM valid)
 SELECT * EXCLUDE (rk) FROM ranked WHERE rk = 1"""
 
@@ -241,3 +241,26 @@ FROM scores s
 LEFT JOIN sensors se ON se.sensor_id = s.sensor_id
 LEFT JOIN sites si ON si.site_id = se.site_id
 GROUP BY 1, 2, 3"""
+
+STREAM_FLAGGED_ROWS = f"""SELECT *, coalesce(pressure > 42 AND NOT isnan(pressure), false) AS is_outlier
+FROM ({SHAPED_READINGS})"""
+
+_ARRIVAL_NUMBERED = f"""{_VALID},
+arrived AS (
+  SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY arrival_ts, data_id, {_list("{f}")}) AS n
+  FROM valid WHERE NOT coalesce(pressure > 42 AND NOT isnan(pressure), false)
+)"""
+
+STREAM_COUNT_WINDOWS = f"""WITH {_ARRIVAL_NUMBERED}
+SELECT sensor_id, n, data_id, CAST(least(n, 100) AS INTEGER) AS size,
+       list(data_id) OVER (PARTITION BY sensor_id ORDER BY n ROWS BETWEEN 99 PRECEDING AND CURRENT ROW) AS data_ids
+FROM arrived"""
+
+STREAM_FORECASTS = f"""WITH {_ARRIVAL_NUMBERED},
+framed AS (
+  SELECT sensor_id, n, data_id, ts_ms,
+         {_list("CAST(CAST(sum(CAST(CAST({f} AS FLOAT) AS DOUBLE)) OVER w / 100 AS FLOAT) AS DOUBLE) AS {f}")}
+  FROM arrived
+  WINDOW w AS (PARTITION BY sensor_id ORDER BY n ROWS BETWEEN 99 PRECEDING AND CURRENT ROW)
+)
+SELECT sensor_id, n, data_id, ts_ms + 3000 AS ts_ms, {_list("{f}")} FROM framed WHERE n >= 100"""

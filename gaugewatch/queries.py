@@ -21,6 +21,7 @@ from gaugewatch.operators import ensemble as ens
 from gaugewatch.operators import filters, scoring, tensors, windows
 from gaugewatch.operators.forecast import forecast as run_forecast
 from gaugewatch.plans import detect as det
+from gaugewatch.plans import incremental
 from gaugewatch.plans import registered as reg
 from gaugewatch.plans import reports
 from gaugewatch.schema import DEFAULTS, FEATURES, PRED_FEATURES, DetectorParams
@@ -35,6 +36,8 @@ KEYS = ["sensor_id"]
 REPLICAS = 3
 # Stride of the strided-window job.
 STRIDE = 3
+# Batches of the incremental detector job.
+INCREMENTAL_RUNS = 3
 
 
 def _path(tables_dir: str, name: str) -> str:
@@ -327,6 +330,20 @@ def site_alert_rollup(spark: SparkSession, d: str) -> DataFrame:
     return reports.site_alert_rollup(result.scores, _sensors(spark, d), sites)
 
 
+def incremental_detect_anomalies(spark: SparkSession, d: str) -> DataFrame:
+    """The detector run in three batches by arrival time; the final score table equals one run."""
+    base = run_dir(spark, "incremental_detect_anomalies")
+    path = _path(d, "sensor_readings")
+    bounds = _raw(spark, d).agg(F.min("arrival_ts").alias("lo"), F.max("arrival_ts").alias("hi")).first()
+    if bounds["lo"] is not None:
+        span = bounds["hi"] - bounds["lo"]
+        cuts = [bounds["lo"] + span * k / INCREMENTAL_RUNS for k in range(1, INCREMENTAL_RUNS)]
+        edges = [None, *cuts, None]
+        for run in range(INCREMENTAL_RUNS):
+            incremental.run_increment(spark, path, base, run, edges[run], edges[run + 1])
+    return incremental.read_scores(spark, base).select(*reports.SCORE_COLUMNS)
+
+
 # Line formats and text outputs -------------------------------------------------------
 
 
