@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gaugewatch.models.arrays import BatchModel
-from gaugewatch.operators.windows import is_evaluated, number_series, own_rows, window_frame
+from gaugewatch.operators.windows import CHUNK_ROWS, is_evaluated, number_series, own_rows, window_frame
 from gaugewatch.schema import DEFAULTS, FEATURES
 
 
@@ -35,10 +35,11 @@ def forecast_native(
     stride: int = DEFAULTS.stride,
     horizon_ms: int = DEFAULTS.horizon_ms,
     extra: Sequence[str] = (),
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Forecasts of a native model from numbered clean readings."""
     keys = list(keys)
-    framed, frame = window_frame(numbered, keys, size)
+    framed, frame = window_frame(numbered, keys, size, chunk_rows)
     out = framed.select(*keys, *extra, "data_id", "ts_ms", "n", *model.columns(frame, size), "_chunk", "_own_chunk")
     return stamp(own_rows(out).filter(is_evaluated(size, stride)), horizon_ms)
 
@@ -51,6 +52,7 @@ def forecast_batch(
     horizon_ms: int = DEFAULTS.horizon_ms,
     extra: Sequence[str] = (),
     by: str | None = None,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Forecasts of a batch (NumPy) model from numbered clean readings.
 
@@ -61,7 +63,7 @@ def forecast_batch(
     extra = list(extra)
     models = model if isinstance(model, dict) else None
     size = next(iter(models.values())).window_size if models else model.window_size
-    framed, _ = window_frame(numbered, keys, size)
+    framed, _ = window_frame(numbered, keys, size, chunk_rows)
     cols = [*keys, *extra, "data_id", "ts_ms", "n", *FEATURES, "_chunk", "_own_chunk"]
     framed = framed.select(*cols)
     in_fields = {f.name: f for f in framed.schema.fields}

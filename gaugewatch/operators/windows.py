@@ -99,11 +99,11 @@ def is_evaluated(size: int, stride: int = 1) -> Column:
 
 
 def count_windows(
-    clean: DataFrame, keys: Sequence[str], size: int = 100, numbered: bool = False
+    clean: DataFrame, keys: Sequence[str], size: int = 100, numbered: bool = False, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
     """For every clean reading: n, the window size so far and the window's data_ids."""
     df = clean if numbered else number_series(clean, keys)
-    framed, frame = window_frame(df.select(*keys, "data_id", "n"), keys, size)
+    framed, frame = window_frame(df.select(*keys, "data_id", "n"), keys, size, chunk_rows)
     out = framed.select(
         *keys,
         "data_id",

@@ -25,7 +25,7 @@ from gaugewatch.plans import incremental
 from gaugewatch.plans import registered as reg
 from gaugewatch.plans import reports
 from gaugewatch.schema import DEFAULTS, FEATURES, PRED_FEATURES, DetectorParams
-from gaugewatch.session import run_dir
+from gaugewatch.session import ensure_checkpoint_dir, run_dir
 from gaugewatch.sinks import tables, text
 from gaugewatch.sources import legacy
 from gaugewatch.sources import readings as src
@@ -57,6 +57,16 @@ def _readings(spark: SparkSession, d: str) -> DataFrame:
     return src.ingest_readings(_raw(spark, d))
 
 
+def _staged_readings(spark: SparkSession, d: str) -> DataFrame:
+    """Ingested readings computed once and checkpointed to the shared folder.
+
+    Jobs that branch (windows, join, outliers) then read the staged rows instead
+    of deduplicating the raw table once per branch.
+    """
+    ensure_checkpoint_dir(spark)
+    return _readings(spark, d).checkpoint(eager=True)
+
+
 def _clean(spark: SparkSession, d: str) -> DataFrame:
     return filters.clean_readings(_readings(spark, d))
 
@@ -269,7 +279,7 @@ def score_replica_forecasts(spark: SparkSession, d: str) -> DataFrame:
 def score_forecasts(spark: SparkSession, d: str) -> DataFrame:
     """Window-mean forecasts paired with the clean readings at their target; writes scores and alerts."""
     out = run_dir(spark, "score_forecasts")
-    result = det.detect_anomalies(_readings(spark, d), KEYS)
+    result = det.detect_anomalies(_staged_readings(spark, d), KEYS)
     tables.write_flagged(result.scores, f"{out}/score_table", "is_alert")
     written = tables.read_flagged(spark, f"{out}/score_table", "is_alert")
     text.write_lines(text.score_lines(written), f"{out}/scores")
@@ -285,12 +295,12 @@ def detect_anomalies(spark: SparkSession, d: str) -> DataFrame:
 
 def alerts(spark: SparkSession, d: str) -> DataFrame:
     """Scores whose distance is above the alert threshold."""
-    return det.detect_anomalies(_readings(spark, d), KEYS).alerts
+    return det.detect_anomalies(_staged_readings(spark, d), KEYS).alerts
 
 
 def unscored_forecasts(spark: SparkSession, d: str) -> DataFrame:
     """Forecasts that found no clean reading at their target, and why."""
-    readings = _readings(spark, d)
+    readings = _staged_readings(spark, d)
     result = det.detect_anomalies(readings, KEYS)
     return scoring.unscored_forecasts(result.forecasts, result.clean, result.outliers, KEYS)
 
@@ -318,14 +328,14 @@ def model_alert_comparison(spark: SparkSession, d: str) -> DataFrame:
 def sensor_detection_summary(spark: SparkSession, d: str) -> DataFrame:
     """Per sensor: rows, rejects, readings, outliers, forecasts, scores, alerts and largest distance."""
     raw = _raw(spark, d)
-    readings = src.ingest_readings(raw)
+    readings = _staged_readings(spark, d)
     result = det.detect_anomalies(readings, KEYS)
     return reports.sensor_detection_summary(raw, readings, result)
 
 
 def site_alert_rollup(spark: SparkSession, d: str) -> DataFrame:
     """Per site and UTC hour: scores, alerts and the largest distance."""
-    result = det.detect_anomalies(_readings(spark, d), KEYS)
+    result = det.detect_anomalies(_staged_readings(spark, d), KEYS)
     sites = src.read_sites(spark, _path(d, "sites"))
     return reports.site_alert_rollup(result.scores, _sensors(spark, d), sites)
 
@@ -354,13 +364,13 @@ def format_reading(spark: SparkSession, d: str) -> DataFrame:
 
 def format_score(spark: SparkSession, d: str) -> DataFrame:
     """Each score as the project's score line."""
-    s = det.detect_anomalies(_readings(spark, d), KEYS).scores
+    s = det.detect_anomalies(_staged_readings(spark, d), KEYS).scores
     return s.select(*KEYS, "data_id", "pred_data_id", score_line().alias("line"))
 
 
 def format_alert(spark: SparkSession, d: str) -> DataFrame:
     """Each alert as the warning header and the compact alert line."""
-    a = det.detect_anomalies(_readings(spark, d), KEYS).alerts
+    a = det.detect_anomalies(_staged_readings(spark, d), KEYS).alerts
     return a.select(
         *KEYS, "data_id", "pred_data_id", alert_header().alias("header"), alert_line().alias("line")
     )

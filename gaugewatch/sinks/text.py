@@ -20,8 +20,16 @@ MAX_LINES_PER_FILE = 1_000_000
 
 
 def write_lines(lines: DataFrame, path: str, keys: Sequence[str] = ("sensor_id",), mode: str = "append") -> None:
-    """Write a ``line`` column as text, under one folder per series key."""
+    """Write a ``line`` column as text, under one folder per series key.
+
+    Rows are range-partitioned on (keys, data_id) first: each task then writes a
+    contiguous run of series, so the file count stays near the number of series
+    plus the number of tasks, and a very large series still spreads over several
+    tasks instead of one.
+    """
     keys = list(keys)
+    if "data_id" in lines.columns:
+        lines = lines.repartitionByRange(*keys, "data_id") if keys else lines
     writer = lines.select(*keys, "line").write.mode(mode).option("maxRecordsPerFile", MAX_LINES_PER_FILE)
     if keys:
         writer = writer.partitionBy(*keys)
@@ -29,16 +37,16 @@ def write_lines(lines: DataFrame, path: str, keys: Sequence[str] = ("sensor_id",
 
 
 def reading_lines(readings: DataFrame, keys: Sequence[str] = ("sensor_id",)) -> DataFrame:
-    return readings.select(*keys, reading_line().alias("line"))
+    return readings.select(*keys, "data_id", reading_line().alias("line"))
 
 
 def score_lines(scores: DataFrame, keys: Sequence[str] = ("sensor_id",)) -> DataFrame:
-    return scores.select(*keys, score_line().alias("line"))
+    return scores.select(*keys, "data_id", score_line().alias("line"))
 
 
 def alert_records(alerts: DataFrame, keys: Sequence[str] = ("sensor_id",)) -> DataFrame:
     """One text record per alert: the header and the alert line, adjacent."""
-    return alerts.select(*keys, F.concat_ws("\n", alert_header(), alert_line()).alias("line"))
+    return alerts.select(*keys, "data_id", F.concat_ws("\n", alert_header(), alert_line()).alias("line"))
 
 
 def _key_columns(df: DataFrame, keys: Sequence[str]) -> list:
@@ -59,7 +67,7 @@ def read_alert_lines(spark: SparkSession, path: str, keys: Sequence[str] = ("sen
     Files are read whole (each is bounded by ``MAX_LINES_PER_FILE``) so that the
     position of a line in its file is known.
     """
-    df = spark.read.option("wholetext", "true").text(path)
+    df = spark.read.text(path, wholetext=True)
     cols = _key_columns(df, keys)
     lines = df.select(*cols, F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")))
     return lines.select(*keys, (F.col("pos") % 2 + 1).cast("int").alias("seq"), F.col("col").alias("line"))
