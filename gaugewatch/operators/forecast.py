@@ -23,6 +23,11 @@ from gaugewatch.operators.windows import CHUNK_ROWS, is_evaluated, number_series
 from gaugewatch.schema import DEFAULTS, FEATURES
 
 
+def nan_features(df: DataFrame) -> DataFrame:
+    """Arrow carries a pandas NaN back as null; a model output is never null, so restore NaN."""
+    return df.select(*[F.coalesce(F.col(c), F.lit(float("nan"))).alias(c) if c in FEATURES else c for c in df.columns])
+
+
 def stamp(df: DataFrame, horizon_ms: int) -> DataFrame:
     return df.withColumn("ts_ms", F.col("ts_ms") + F.lit(horizon_ms))
 
@@ -98,7 +103,7 @@ def forecast_batch(
         return result
 
     out = framed.groupBy(*keys, "_chunk").applyInPandas(run, schema=out_schema)
-    return stamp(out, horizon_ms)
+    return stamp(nan_features(out), horizon_ms)
 
 
 def forecast(

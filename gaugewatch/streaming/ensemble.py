@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from gaugewatch.operators.ensemble import bucket_start, usable
+from gaugewatch.operators.forecast import nan_features
 from gaugewatch.schema import DEFAULTS, FEATURES
 
 STATE_SCHEMA = T.StructType(
@@ -91,10 +92,11 @@ def stream_ensemble(
     # bucket, so a forecast is late once the watermark passes end + lateness.
     b = b.withColumn("bucket_end", F.timestamp_millis(F.col("bucket_start_ms") + F.lit(interval_ms)))
     b = b.withWatermark("bucket_end", f"{lateness_ms + interval_ms} milliseconds")
-    return b.groupBy(*keys, "bucket_start_ms").applyInPandasWithState(
+    out = b.groupBy(*keys, "bucket_start_ms").applyInPandasWithState(
         quorum_state_fn(replicas, interval_ms, lateness_ms),
         outputStructType=OUTPUT_SCHEMA,
         stateStructType=STATE_SCHEMA,
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
+    return nan_features(out)
