@@ -113,13 +113,3 @@ def first_per_bucket(
         .agg(best)
         .select(*keys, "_best.data_id", "_best.ts_ms", *[F.col(f"_best.{c}").alias(c) for c in cols])
     )
-
-
-def model_list_mean(forecast_sets: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Average, per window, the forecasts of different models run as replicas."""
-    keys = list(keys)
-    tagged = [df.select(*keys, "data_id", "ts_ms", *FEATURES) for df in forecast_sets]
-    u = tagged[0]
-    for t in tagged[1:]:
-        u = u.unionByName(t)
-    return u.groupBy(*keys, "data_id", "ts_ms").agg(*[F.avg(f).alias(f) for f in FEATURES])

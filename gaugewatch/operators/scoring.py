@@ -65,9 +65,13 @@ def score(
 def unscored_forecasts(
     forecasts: DataFrame, clean: DataFrame, outliers: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """Forecasts with no clean reading at their target, and why: 'outlier' or 'missing'."""
+    """Forecasts with no clean reading at their target, and why: 'outlier' or 'missing'.
+
+    The anti join needs no distinct on the clean side; only the (few) outlier
+    times are made distinct, so that the left join cannot repeat a forecast.
+    """
     keys = list(keys)
-    targets_clean = clean.select(*keys, "ts_ms").distinct()
+    targets_clean = clean.select(*keys, "ts_ms")
     targets_out = outliers.select(*keys, "ts_ms").distinct().withColumn("_outlier", F.lit(True))
     return (
         forecasts.select(*keys, "data_id", "ts_ms")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gaugewatch.functions.formats import alert_header, alert_line, reading_line, score_line
 from gaugewatch.models.arrays import BatchModel, ramp_batch
-from gaugewatch.models.native import LastValue, Ramp, WindowMean
+from gaugewatch.models.native import LastValue, ModelMean, Ramp, WindowMean
 from gaugewatch.models.registry import find_model
 from gaugewatch.operators import ensemble as ens
 from gaugewatch.operators import filters, scoring, tensors, windows
@@ -204,9 +204,8 @@ def forecast_backend_choice(spark: SparkSession, d: str) -> DataFrame:
 
 def ensemble_model_list(spark: SparkSession, d: str) -> DataFrame:
     """Window mean, last value and ramp run as three replicas and averaged per window."""
-    clean = windows.number_series(_clean(spark, d), KEYS)
-    sets = [run_forecast(clean, KEYS, m, numbered=True) for m in (WindowMean(), LastValue(), Ramp())]
-    return _forecast_cols(ens.model_list_mean(sets, KEYS))
+    model = ModelMean((WindowMean(), LastValue(), Ramp()))
+    return _forecast_cols(run_forecast(_clean(spark, d), KEYS, model))
 
 
 def replicate(spark: SparkSession, d: str) -> DataFrame:

@@ -193,9 +193,35 @@ def write_text_outputs(spark: SparkSession, base: str) -> None:
     text.write_lines(text.alert_records(scores.filter(F.col("is_alert"))), f"{base}/alerts", mode="overwrite")
 
 
+def _ensure_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder, so a downstream stream can start before the upstream one wrote."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        fs.mkdirs(p)
+
+
+def alerts_to_console(spark: SparkSession, scores_dir: str, checkpoint: str, trigger=AVAILABLE_NOW):
+    """Publish each alert of a score table to the driver's console: header, then alert line."""
+    from gaugewatch.sinks.tables import read_flagged
+
+    schema = read_flagged(spark, scores_dir, "is_alert").schema
+    scores = spark.readStream.schema(schema).parquet(scores_dir)
+    records = text.alert_records(scores.filter(F.col("is_alert").cast("boolean")))
+    q = records.select("line").writeStream.format("console").option("truncate", "false").option(
+        "checkpointLocation", checkpoint
+    ).trigger(**trigger).start()
+    if trigger.get("availableNow"):
+        q.awaitTermination()
+    return q
+
+
 def detect_stream(spark, source: str, base: str, trigger=AVAILABLE_NOW, max_files=None,
                   params: DetectorParams = DEFAULTS):
     """The three stages of the streamed detector, each with its own checkpoint under ``base``."""
+    for stage in ("split", "forecasts"):
+        _ensure_dir(spark, f"{base}/{stage}")
     return [
         split_stream(spark, source, f"{base}/split", f"{base}/_chk/split", trigger, max_files, params),
         forecast_stage(spark, f"{base}/split", f"{base}/forecasts", f"{base}/_chk/forecasts", trigger, params),

@@ -144,3 +144,17 @@ def test_replicas_are_copies(spark):
     reps = ensemble.replicate(df, 3)
     assert reps.count() == 9
     assert sorted({r.replica for r in reps.collect()}) == [0, 1, 2]
+
+
+def test_vector_helpers_agree_with_columns(spark):
+    from gaugewatch.functions.vectors import feature_vector, unpack_prediction, vector_distance
+    from gaugewatch.schema import PRED_FEATURES
+
+    row = (1.0, 2.0, 3.0, 4.0, 5.0, 2.0, 2.0, 5.0, 4.0, 1.0)
+    df = spark.createDataFrame([row], ", ".join(f"{c} double" for c in (*FEATURES, *PRED_FEATURES)))
+    out = df.select(
+        vector_distance(feature_vector(), feature_vector("pred_")).alias("v"), scoring.distance().alias("c"),
+        *unpack_prediction(feature_vector()),
+    ).first()
+    assert out.v == out.c == pytest.approx((1 + 0 + 4 + 0 + 16) ** 0.5)
+    assert [out[f] for f in FEATURES] == [1.0, 2.0, 3.0, 4.0, 5.0]
