@@ -68,7 +68,7 @@ def _staged_readings(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, d: str) -> DataFrame:
-    return filters.clean_readings(_readings(spark, d))
+    return filters.clean_readings(_staged_readings(spark, d))
 
 
 def _replica_forecasts(spark: SparkSession, d: str) -> DataFrame:
