@@ -46,26 +46,21 @@ def number_series(
     keys = list(keys)
     if block_of is None:
         block_of = F.floor(F.col("data_id") / F.lit(block_ids))
-    block = Window.partitionBy(*keys, "_blk")
-    # Rank and block size come from one shuffle on (series, block); the block
-    # table below reads that same shuffle, so the input is computed once.
-    ranked = (
-        # Non-nullable, so the join below adds no filter to one side only and
-        # both sides keep identical plans up to the shared shuffle.
-        df.withColumn("_blk", F.coalesce(block_of.cast("long"), F.lit(0).cast("long")))
-        .withColumn("_rank", F.row_number().over(block.orderBy(*order)))
-        .withColumn("_cnt", F.count(F.lit(1)).over(block))
+    blocked = df.withColumn("_blk", block_of.cast("long"))
+    ranked = blocked.withColumn(
+        "_rank", F.row_number().over(Window.partitionBy(*keys, "_blk").orderBy(*order))
     )
     before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    # The block table has one row per (series, block): small next to the rows.
     offsets = (
-        ranked.filter(F.col("_rank") == 1)
-        .select(*keys, "_blk", "_cnt")
+        blocked.groupBy(*keys, "_blk")
+        .agg(F.count(F.lit(1)).alias("_cnt"))
         .select(*keys, "_blk", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
     )
     return (
         ranked.join(offsets, [*keys, "_blk"])
         .withColumn("n", (F.col("_off") + F.col("_rank")).cast("long"))
-        .drop("_blk", "_rank", "_cnt", "_off")
+        .drop("_blk", "_rank", "_off")
     )
 
 

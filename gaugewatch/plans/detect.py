@@ -30,7 +30,7 @@ from gaugewatch.schema import DEFAULTS, FEATURES, DetectorParams
 from gaugewatch.sinks import tables, text
 from gaugewatch.sources.readings import ingest_readings, read_sensor_readings, rejected_readings
 
-SCORE_COLUMNS = ("data_id", "ts_ms", *FEATURES)
+_READING_COLUMNS = ("data_id", "ts_ms", *FEATURES)
 
 
 @dataclass
@@ -94,7 +94,7 @@ def detect_anomalies(
     outliers = flagged.filter(F.col("is_outlier")).drop("is_outlier")
     forecasts = ensemble_forecast(clean, keys, model, params, one_per_bucket)
     scores = score(clean, forecasts, keys, params.alert_threshold).select(
-        *keys, *SCORE_COLUMNS, "pred_data_id", *[f"pred_{f}" for f in FEATURES], "distance", "is_alert"
+        *keys, *_READING_COLUMNS, "pred_data_id", *[f"pred_{f}" for f in FEATURES], "distance", "is_alert"
     )
     return Detection(clean, outliers, forecasts, scores)
 
@@ -144,7 +144,7 @@ def run_detection(
     text.write_lines(text.reading_lines(forecasts, keys), f"{base}/predictions", keys)
 
     scores = score(clean, forecasts, keys, params.alert_threshold).select(
-        *keys, *SCORE_COLUMNS, "pred_data_id", *[f"pred_{f}" for f in FEATURES], "distance", "is_alert"
+        *keys, *_READING_COLUMNS, "pred_data_id", *[f"pred_{f}" for f in FEATURES], "distance", "is_alert"
     )
     tables.write_flagged(scores, f"{base}/score_table", "is_alert")
     scores = tables.read_flagged(spark, f"{base}/score_table", "is_alert")

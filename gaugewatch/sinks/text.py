@@ -22,14 +22,13 @@ MAX_LINES_PER_FILE = 1_000_000
 def write_lines(lines: DataFrame, path: str, keys: Sequence[str] = ("sensor_id",), mode: str = "append") -> None:
     """Write a ``line`` column as text, under one folder per series key.
 
-    Rows are range-partitioned on (keys, data_id) first: each task then writes a
-    contiguous run of series, so the file count stays near the number of series
-    plus the number of tasks, and a very large series still spreads over several
-    tasks instead of one.
+    The ``rebalance`` hint groups each series' rows into few tasks before the
+    write, so the file count stays near the number of series; adaptive
+    execution splits the partition of a very large series and merges small ones.
     """
     keys = list(keys)
-    if "data_id" in lines.columns:
-        lines = lines.repartitionByRange(*keys, "data_id") if keys else lines
+    if keys:
+        lines = lines.hint("rebalance", *keys)
     writer = lines.select(*keys, "line").write.mode(mode).option("maxRecordsPerFile", MAX_LINES_PER_FILE)
     if keys:
         writer = writer.partitionBy(*keys)
