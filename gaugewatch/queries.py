@@ -307,10 +307,10 @@ def unscored_forecasts(spark: SparkSession, d: str) -> DataFrame:
 def detect_anomalies_registered_model(spark: SparkSession, d: str) -> DataFrame:
     """The detector with each sensor's registered model, window size and backend."""
     out = run_dir(spark, "detect_anomalies_registered_model")
-    fc, _ = reg.detect_registered(_readings(spark, d), _sensors(spark, d), _models(spark, d))
+    clean = _clean(spark, d)
+    fc = reg.registered_forecasts(clean, _sensors(spark, d), _models(spark, d))
     fc.write.mode("overwrite").parquet(f"{out}/forecast_table")
     forecasts = spark.read.parquet(f"{out}/forecast_table")
-    clean = _clean(spark, d)
     scores = scoring.score(clean, forecasts, KEYS, extra=["model_id"]).select(*reports.REGISTERED_SCORE_COLUMNS)
     tables.write_flagged(scores, f"{out}/score_table", "is_alert")
     written = tables.read_flagged(spark, f"{out}/score_table", "is_alert")
@@ -320,7 +320,7 @@ def detect_anomalies_registered_model(spark: SparkSession, d: str) -> DataFrame:
 
 def model_alert_comparison(spark: SparkSession, d: str) -> DataFrame:
     """Registered models compared by how far their forecasts miss and how often they alert."""
-    _, scores = reg.detect_registered(_readings(spark, d), _sensors(spark, d), _models(spark, d))
+    _, scores = reg.detect_registered(_staged_readings(spark, d), _sensors(spark, d), _models(spark, d))
     return reports.model_alert_comparison(scores, _models(spark, d))
 
 
