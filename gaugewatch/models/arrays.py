@@ -8,11 +8,13 @@ of the model registry and any user Python model take this form.
 from __future__ import annotations
 
 from collections.abc import Callable
+import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
 
 BatchFn = Callable[[np.ndarray], np.ndarray]
+_LOADED: dict[str, BatchFn] = {}
 
 
 def window_mean_batch(x: np.ndarray) -> np.ndarray:
@@ -33,6 +35,19 @@ def ramp_batch(x: np.ndarray) -> np.ndarray:
     return (acc / t.sum()).astype(np.float32)
 
 
+def mean_of(*fns: BatchFn) -> BatchFn:
+    """Several batch models run as replicas on the same windows, averaged in double."""
+
+    def run(x: np.ndarray) -> np.ndarray:
+        total = None
+        for fn in fns:
+            y = np.asarray(fn(x)).astype(np.float64)
+            total = y if total is None else total + y
+        return total / len(fns)
+
+    return run
+
+
 @dataclass(frozen=True)
 class DenseWeights:
     """One hidden ReLU layer: out = b2 + w2 . relu(w1 . x + b1), all in float32.
@@ -73,17 +88,23 @@ class BatchModel:
     window_size: int
     kind: str = "python"
     batch_size: int = 4096
-    _cache: dict = field(default_factory=dict, compare=False, repr=False)
+    key: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def fn(self) -> BatchFn:
-        if "fn" not in self._cache:
-            self._cache["fn"] = self.load()
-        return self._cache["fn"]
+        # Python workers are reused across tasks, so a module-level cache keeps
+        # one loaded model per worker process rather than one per task.
+        if self.key not in _LOADED:
+            _LOADED[self.key] = self.load()
+        return _LOADED[self.key]
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        """Apply in batches of ``batch_size``; results do not depend on it."""
+        """Apply in batches of ``batch_size``; results do not depend on it.
+
+        The function's own dtype is kept: models return float32, an average of
+        models returns the double mean of their float32 outputs.
+        """
         fn = self.fn()
-        out = [np.asarray(fn(x[i : i + self.batch_size]), dtype=np.float32) for i in range(0, len(x), self.batch_size)]
+        out = [np.asarray(fn(x[i : i + self.batch_size])) for i in range(0, len(x), self.batch_size)]
         if not out:
             return np.zeros((0, x.shape[1]), dtype=np.float32)
         return np.concatenate(out, axis=0)

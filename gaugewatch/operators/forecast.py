@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gaugewatch.models.arrays import BatchModel
-from gaugewatch.operators.windows import CHUNK_ROWS, is_evaluated, number_series, own_rows, window_frame
+from gaugewatch.operators.windows import is_evaluated, number_series, own_rows, window_frame
 from gaugewatch.schema import DEFAULTS, FEATURES
 
 
@@ -40,7 +40,7 @@ def forecast_native(
     stride: int = DEFAULTS.stride,
     horizon_ms: int = DEFAULTS.horizon_ms,
     extra: Sequence[str] = (),
-    chunk_rows: int = CHUNK_ROWS,
+    chunk_rows: int | None = None,
 ) -> DataFrame:
     """Forecasts of a native model from numbered clean readings."""
     keys = list(keys)
@@ -57,7 +57,7 @@ def forecast_batch(
     horizon_ms: int = DEFAULTS.horizon_ms,
     extra: Sequence[str] = (),
     by: str | None = None,
-    chunk_rows: int = CHUNK_ROWS,
+    chunk_rows: int | None = None,
 ) -> DataFrame:
     """Forecasts of a batch (NumPy) model from numbered clean readings.
 

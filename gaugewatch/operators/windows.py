@@ -9,7 +9,8 @@ job.  Instead:
    Rows are cut into blocks of ``data_id`` range; each block is ranked in its
    own task, and a running sum over the (small) table of block counts gives
    each block's offset.
-2. ``window_frame`` cuts the ordinals into chunks of C rows and copies the last
+2. ``window_frame`` cuts the ordinals into chunks of C rows (C + W - 1 fits the
+   window operator's in-memory buffer) and copies the last
    W-1 rows of every chunk into the next one, so a sliding frame of W rows
    evaluated per (series, chunk) is exact for the chunk's own rows.  The copies
    are dropped again by ``own_rows``.  The overlap is counted in ordinals, since
@@ -27,8 +28,15 @@ from pyspark.sql import functions as F
 
 # data_id range ranked by one task when numbering a series.
 BLOCK_IDS = 1 << 16
-# Ordinals per window-evaluation chunk; must be at least W - 1.
-CHUNK_ROWS = 1 << 15
+# Rows Spark's window operator keeps in memory per group before spilling
+# (spark.sql.windowExec.buffer.in.memory.threshold); a chunk and its W - 1
+# history rows are sized to fit.
+WINDOW_BUFFER_ROWS = 4096
+
+
+def default_chunk_rows(size: int) -> int:
+    """Ordinals per chunk for a W-row window: fits the buffer, and at least W - 1."""
+    return max(WINDOW_BUFFER_ROWS - (size - 1), size - 1, 1)
 
 
 def number_series(
@@ -65,7 +73,7 @@ def number_series(
 
 
 def window_frame(
-    numbered: DataFrame, keys: Sequence[str], size: int, chunk_rows: int = CHUNK_ROWS
+    numbered: DataFrame, keys: Sequence[str], size: int, chunk_rows: int | None = None
 ) -> tuple[DataFrame, WindowSpec]:
     """Chunk a numbered series and return it with the W-row sliding frame over it.
 
@@ -74,6 +82,7 @@ def window_frame(
     """
     if size < 1:
         raise ValueError("window size must be at least 1")
+    chunk_rows = chunk_rows or default_chunk_rows(size)
     if chunk_rows < size - 1:
         raise ValueError("chunk_rows must be at least window size - 1")
     keys = list(keys)
@@ -100,7 +109,7 @@ def is_evaluated(size: int, stride: int = 1) -> Column:
 
 
 def count_windows(
-    clean: DataFrame, keys: Sequence[str], size: int = 100, numbered: bool = False, chunk_rows: int = CHUNK_ROWS
+    clean: DataFrame, keys: Sequence[str], size: int = 100, numbered: bool = False, chunk_rows: int | None = None
 ) -> DataFrame:
     """For every clean reading: n, the window size so far and the window's data_ids."""
     df = clean if numbered else number_series(clean, keys)

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewatch.functions.formats import alert_header, alert_line, reading_line, score_line
-from gaugewatch.models.arrays import BatchModel, ramp_batch
-from gaugewatch.models.native import LastValue, ModelMean, Ramp, WindowMean
+from gaugewatch.models.arrays import BatchModel, last_value_batch, mean_of, ramp_batch, window_mean_batch
+from gaugewatch.models.native import WindowMean
 from gaugewatch.models.registry import find_model
 from gaugewatch.operators import ensemble as ens
 from gaugewatch.operators import filters, scoring, tensors, windows
@@ -204,7 +204,9 @@ def forecast_backend_choice(spark: SparkSession, d: str) -> DataFrame:
 
 def ensemble_model_list(spark: SparkSession, d: str) -> DataFrame:
     """Window mean, last value and ramp run as three replicas and averaged per window."""
-    model = ModelMean((WindowMean(), LastValue(), Ramp()))
+    model = BatchModel(
+        load=lambda: mean_of(window_mean_batch, last_value_batch, ramp_batch), window_size=DEFAULTS.window_size
+    )
     return _forecast_cols(run_forecast(_clean(spark, d), KEYS, model))
 
 

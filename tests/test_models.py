@@ -63,3 +63,18 @@ def test_window_tensors_are_feature_major(spark):
     assert [list(r) for r in m] == [[1, 2, 3], [2, 3, 4], [3, 4, 5], [4, 5, 6], [5, 6, 7]]
     f = window_flat(clean, ["sensor_id"], size=3).first().tensor
     assert list(f) == [x for r in m for x in r]
+
+
+def test_native_model_mean_matches_batch_mean(spark):
+    from gaugewatch.models.arrays import last_value_batch, mean_of
+    from gaugewatch.models.native import LastValue, ModelMean
+
+    df, _ = _series(spark, n=20, sensors=1)
+    numbered = windows.number_series(df, ["sensor_id"])
+    native = ModelMean((WindowMean(), LastValue(), Ramp()))
+    a = {r.data_id: [r[f] for f in FEATURES] for r in forecast(numbered, ["sensor_id"], native, size=4, numbered=True).collect()}
+    model = BatchModel(load=lambda: mean_of(window_mean_batch, last_value_batch, ramp_batch), window_size=4)
+    b = {r.data_id: [r[f] for f in FEATURES] for r in forecast(numbered, ["sensor_id"], model, numbered=True).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k] == pytest.approx(b[k], rel=1e-12)
