@@ -35,6 +35,14 @@ def ramp_batch(x: np.ndarray) -> np.ndarray:
     return (acc / t.sum()).astype(np.float32)
 
 
+def saved_dense_model(path: str, window_size: int) -> BatchModel:
+    """A dense network read from a saved ``.npz`` file on the executors, once per worker.
+
+    The path must be readable from every executor (a shared or distributed file system).
+    """
+    return BatchModel(load=lambda: DenseWeights.load_file(path), window_size=window_size, kind="dense")
+
+
 def mean_of(*fns: BatchFn) -> BatchFn:
     """Several batch models run as replicas on the same windows, averaged in double."""
 
@@ -70,6 +78,18 @@ class DenseWeights:
         w2a = np.asarray(w2, dtype=np.float32).reshape(n_features, hidden)
         return cls(w1a, np.asarray(b1, dtype=np.float32), w2a, np.asarray(b2, dtype=np.float32), n_features, window_size)
 
+    def save(self, path: str) -> None:
+        """Write the weights as a NumPy ``.npz`` file (a saved model)."""
+        with open(path, "wb") as f:
+            np.savez(f, w1=self.w1, b1=self.b1, w2=self.w2, b2=self.b2,
+                     shape=np.array([self.n_features, self.window_size], dtype=np.int64))
+
+    @classmethod
+    def load_file(cls, path: str) -> DenseWeights:
+        with np.load(path) as z:
+            n_features, window_size = (int(v) for v in z["shape"])
+            return cls(z["w1"], z["b1"], z["w2"], z["b2"], n_features, window_size)
+
     def __call__(self, x: np.ndarray) -> np.ndarray:
         flat = x.reshape(x.shape[0], -1).astype(np.float32)
         hidden = np.maximum(flat @ self.w1.T + self.b1, np.float32(0))

@@ -23,6 +23,10 @@ from gaugewatch.operators.windows import is_evaluated, number_series, own_rows,
 from gaugewatch.schema import DEFAULTS, FEATURES
 
 
+def series_order(df: DataFrame) -> list[str]:
+    return [c for c in ("data_id", "ts_ms", *FEATURES) if c in df.columns]
+
+
 def nan_features(df: DataFrame) -> DataFrame:
     """Arrow carries a pandas NaN back as null; a model output is never null, so restore NaN."""
     return df.select(*[F.coalesce(F.col(c), F.lit(float("nan"))).alias(c) if c in FEATURES else c for c in df.columns])
@@ -115,8 +119,12 @@ def forecast(
     horizon_ms: int = DEFAULTS.horizon_ms,
     numbered: bool = False,
 ) -> DataFrame:
-    """One forecast per evaluated window: keys, data_id, ts_ms (target), n and the features."""
-    df = clean if numbered else number_series(clean, keys)
+    """One forecast per evaluated window: keys, data_id, ts_ms (target), n and the features.
+
+    Readings are ordered by data_id; repeated ids (which valid readings do not
+    have) are ordered by time and then features, so the result is deterministic.
+    """
+    df = clean if numbered else number_series(clean, keys, series_order(clean))
     if isinstance(model, BatchModel):
         return forecast_batch(df, keys, model, stride=stride, horizon_ms=horizon_ms)
     return forecast_native(

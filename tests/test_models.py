@@ -78,3 +78,21 @@ def test_native_model_mean_matches_batch_mean(spark):
     assert a.keys() == b.keys()
     for k in a:
         assert a[k] == pytest.approx(b[k], rel=1e-12)
+
+
+def test_saved_model_file_round_trip(spark, scratch):
+    from gaugewatch.models.arrays import saved_dense_model
+
+    rng = np.random.default_rng(11)
+    size, hidden = 3, 2
+    weights = DenseWeights.from_lists(
+        rng.normal(size=hidden * 5 * size), rng.normal(size=hidden), rng.normal(size=5 * hidden), rng.normal(size=5),
+        hidden, 5, size,
+    )
+    path = f"{scratch}/dense.npz"
+    weights.save(path)
+    df, _ = _series(spark, n=10, sensors=1)
+    a = {r.data_id: [r[f] for f in FEATURES] for r in forecast(df, ["sensor_id"], saved_dense_model(path, size)).collect()}
+    b = {r.data_id: [r[f] for f in FEATURES]
+         for r in forecast(df, ["sensor_id"], BatchModel(load=lambda: weights, window_size=size)).collect()}
+    assert a == b and len(a) == 8
