@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugewatch.models.native import WindowMean
+from gaugewatch.models.arrays import window_mean_model
 from gaugewatch.operators.ensemble import ensemble_mean, ensemble_quorum, first_per_bucket, replicate
 from gaugewatch.operators.filters import is_outlier
 from gaugewatch.operators.forecast import forecast
@@ -60,7 +60,7 @@ def ensemble_forecast(
     every replica gets every clean reading and keeps its own windows.
     """
     keys = list(keys)
-    model = model or WindowMean()
+    model = model or window_mean_model(params.window_size)
     size = getattr(model, "window_size", params.window_size)
     if params.replicas == 1:
         fc = forecast(clean, keys, model, size=size, stride=params.stride, horizon_ms=params.horizon_ms)

@@ -170,7 +170,7 @@ def forecast(spark: SparkSession, d: str) -> DataFrame:
 def forecast_readings(spark: SparkSession, d: str) -> DataFrame:
     """Forecast each sensor 3 s ahead with the window-mean model, one per bucket, and write the forecasts."""
     out = run_dir(spark, "forecast_readings")
-    fc = det.ensemble_forecast(_clean(spark, d), KEYS, WindowMean(), DEFAULTS)
+    fc = det.ensemble_forecast(_clean(spark, d), KEYS, params=DEFAULTS)
     _forecast_cols(fc).write.mode("overwrite").parquet(f"{out}/forecast_table")
     written = spark.read.parquet(f"{out}/forecast_table")
     text.write_lines(text.reading_lines(written), f"{out}/predictions")
@@ -218,7 +218,7 @@ def replicate(spark: SparkSession, d: str) -> DataFrame:
 def replicated_ensemble_forecast(spark: SparkSession, d: str) -> DataFrame:
     """Three replicas of the window-mean model, each with its own windows, averaged per bucket."""
     params = DetectorParams(replicas=REPLICAS)
-    return _forecast_cols(det.ensemble_forecast(_clean(spark, d), KEYS, WindowMean(), params))
+    return _forecast_cols(det.ensemble_forecast(_clean(spark, d), KEYS, params=params))
 
 
 # Replica forecasts ---------------------------------------------------------------

@@ -1,6 +1,7 @@
 """Plan shape of the detector: native, parallel, pruned."""
 
 from gaugewatch import queries as Q
+from gaugewatch.models.native import WindowMean
 from gaugewatch.plans.detect import detect_anomalies
 from gaugewatch.sources.readings import ingest_readings, read_sensor_readings
 
@@ -13,11 +14,18 @@ def _plan(df) -> str:
 
 def test_native_detector_has_no_python_and_no_single_partition(spark, data_root):
     raw = read_sensor_readings(spark, f"{data_root}/sf0.01/sensor_readings.parquet")
-    plan = _plan(detect_anomalies(ingest_readings(raw)).scores)
+    plan = _plan(detect_anomalies(ingest_readings(raw), model=WindowMean()).scores)
     assert not any(node in plan for node in PYTHON_NODES)
     assert "SinglePartition" not in plan
 
 
+def test_default_detector_runs_numpy_per_chunk_and_no_single_partition(spark, data_root):
+    raw = read_sensor_readings(spark, f"{data_root}/sf0.01/sensor_readings.parquet")
+    plan = _plan(detect_anomalies(ingest_readings(raw)).scores)
+    assert "FlatMapGroupsInPandas" in plan and "BatchEvalPython" not in plan
+    assert "SinglePartition" not in plan
+
+
 def test_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(Q.rejected_readings(spark, f"{data_root}/sf0.01").select("sensor_id", "reason"))
     assert "ReadSchema: struct<sensor_id:bigint,data_id:bigint,ts_ms:bigint>" in plan
