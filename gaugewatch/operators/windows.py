@@ -7,8 +7,9 @@ job.  Instead:
 
 1. ``number_series`` gives each row its 1-based ordinal ``n`` in its series.
    Rows are cut into blocks of ``data_id`` range; each block is ranked in its
-   own task, and a running sum over the (small) table of block counts gives
-   each block's offset.
+   own task.  A block's offset is a running sum of block counts, taken in two
+   levels so that no task sums a whole series' blocks: within groups of
+   blocks, and over the (tiny) table of group totals.
 2. ``window_frame`` cuts the ordinals into chunks of C rows (C + W - 1 fits the
    window operator's in-memory buffer) and copies the last
    W-1 rows of every chunk into the next one, so a sliding frame of W rows
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 
 # data_id range ranked by one task when numbering a series.
 BLOCK_IDS = 1 << 16
+# Blocks per group when summing block counts into offsets.
+GROUP_BLOCKS = 1 << 12
 # Rows Spark's window operator keeps in memory per group before spilling
 # (spark.sql.windowExec.buffer.in.memory.threshold); a chunk and its W - 1
 # history rows are sized to fit.
@@ -45,6 +48,7 @@ def number_series(
     order: Sequence[str | Column] = ("data_id",),
     block_of: Column | None = None,
     block_ids: int = BLOCK_IDS,
+    group_blocks: int = GROUP_BLOCKS,
 ) -> DataFrame:
     """Add ``n``, the 1-based ordinal of each row in its series by ``order``.
 
@@ -58,12 +62,24 @@ def number_series(
     ranked = blocked.withColumn(
         "_rank", F.row_number().over(Window.partitionBy(*keys, "_blk").orderBy(*order))
     )
-    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    # The block table has one row per (series, block): small next to the rows.
-    offsets = (
+    # One row per (series, block), and per (series, group of blocks): small next
+    # to the rows, and summed in many tasks even for a single series.
+    counts = (
         blocked.groupBy(*keys, "_blk")
         .agg(F.count(F.lit(1)).alias("_cnt"))
-        .select(*keys, "_blk", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+        .withColumn("_grp", F.floor(F.col("_blk") / F.lit(group_blocks)))
+    )
+    in_group = Window.partitionBy(*keys, "_grp").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_groups = Window.partitionBy(*keys).orderBy("_grp").rowsBetween(Window.unboundedPreceding, -1)
+    group_offsets = (
+        counts.groupBy(*keys, "_grp")
+        .agg(F.sum("_cnt").alias("_gcnt"))
+        .select(*keys, "_grp", F.coalesce(F.sum("_gcnt").over(earlier_groups), F.lit(0)).alias("_goff"))
+    )
+    offsets = (
+        counts.select(*keys, "_blk", "_grp", F.coalesce(F.sum("_cnt").over(in_group), F.lit(0)).alias("_boff"))
+        .join(group_offsets, [*keys, "_grp"])
+        .select(*keys, "_blk", (F.col("_goff") + F.col("_boff")).alias("_off"))
     )
     return (
         ranked.join(offsets, [*keys, "_blk"])

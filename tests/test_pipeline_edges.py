@@ -69,12 +69,14 @@ def _brute_windows(rows, size):
     return out
 
 
-@pytest.mark.parametrize("block_ids,chunk_rows", [(3, 4), (7, 5), (1000, 2), (2, 100)])
-def test_chunked_windows_match_brute_force(spark, block_ids, chunk_rows):
+@pytest.mark.parametrize(
+    "block_ids,group_blocks,chunk_rows", [(3, 2, 4), (7, 3, 5), (1000, 4096, 2), (2, 100, 100), (1, 5, 3)]
+)
+def test_chunked_windows_match_brute_force(spark, block_ids, group_blocks, chunk_rows):
     # Gaps in data_id stand for outliers and lost samples; one sensor is much longer.
     rows = [(1, i) for i in range(1, 60) if i % 7 != 3] + [(2, i) for i in (5, 9, 10, 30)] + [(3, 1)]
     df = spark.createDataFrame(rows, "sensor_id bigint, data_id bigint")
-    numbered = windows.number_series(df, ["sensor_id"], block_ids=block_ids)
+    numbered = windows.number_series(df, ["sensor_id"], block_ids=block_ids, group_blocks=group_blocks)
     got = windows.count_windows(numbered, ["sensor_id"], size=3, numbered=True, chunk_rows=chunk_rows)
     got = {(r.sensor_id, r.data_id): (r.n, list(r.data_ids)) for r in got.collect()}
     want = _brute_windows(rows, 3)
@@ -84,7 +86,7 @@ def test_chunked_windows_match_brute_force(spark, block_ids, chunk_rows):
 def test_single_series_without_keys(spark):
     rows = [(i, 100 * i, *[float(i)] * 5) for i in range(1, 30)]
     df = spark.createDataFrame(rows, "data_id bigint, ts_ms bigint, " + ", ".join(f"{f} double" for f in FEATURES))
-    fc = forecast(windows.number_series(df, [], block_ids=4), [], WindowMean(), size=3, numbered=True)
+    fc = forecast(windows.number_series(df, [], block_ids=4, group_blocks=2), [], WindowMean(), size=3, numbered=True)
     got = {r.data_id: r.temperature for r in fc.collect()}
     assert got == {i: float(i - 1) for i in range(3, 30)}
 
