@@ -196,7 +196,8 @@ def jaccard_components(docs: DataFrame, percent: int = 80, width: int = 5, id_co
     shared = parts.repartition(n, "signature").sortWithinPartitions("signature", "id").mapInArrow(_first_holders, "a long, b long")
     clusters = connected_components(shared).withColumnRenamed("component_id", "cluster")
 
-    members = rows.join(clusters, "id")
+    # The clusters grow with the documents, so they are not to be broadcast at any size.
+    members = rows.join(clusters.hint("merge"), "id")
     blocks = clusters.join(signed.select("id", "n_shingles"), "id").groupBy("cluster")
     # About eight bytes of text for each n-gram.
     blocks = blocks.agg(F.ceil(F.sum("n_shingles") * 8 / CLUSTER_BLOCK_BYTES).cast("int").alias("blocks"))
