@@ -21,6 +21,9 @@ from gaugewatch.llm.text_arrays import slices
 # Flags: the key stands elsewhere too; this entry is the first of them; a text with a smaller id has it.
 ELSEWHERE, FIRST, EARLIER = 1, 2, 4
 
+# Buckets made of any input, so that small ones also use many cores.
+LEAST_BUCKETS = 32
+
 # (batch) -> per entry its text's index, ascending; its key; its bucket.
 Entries = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -101,6 +104,6 @@ def unpack(repeats: pa.Array, text: np.ndarray, bucket: np.ndarray) -> np.ndarra
 
 
 def bucket_count(rows: DataFrame, text_bytes: int) -> int:
-    """Buckets for one per ``text_bytes`` of text."""
+    """Buckets for one per ``text_bytes`` of text, LEAST_BUCKETS at least."""
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return -(-size // text_bytes) or 1
+    return max(LEAST_BUCKETS, -(-size // text_bytes))
