@@ -59,18 +59,21 @@ def covered_words(found: Phrases, confirmed: np.ndarray, width: int) -> np.ndarr
 
     table, edges = found.table, np.zeros(len(found.table.hashes) + 1, np.int64)
     if confirmed.any():
-        characters, automaton, wanted = _characters(table.hashes), ahocorasick.Automaton(), set()
-        for at, text in zip(found.at[confirmed].tolist(), found.text[confirmed].tolist()):
-            automaton.add_word(characters[at : at + width], at)
-            wanted.add((text, int(found.keys[at])))
+        at, text = found.at[confirmed], found.text[confirmed]
+        characters, automaton = _characters(table.hashes), ahocorasick.Automaton()
+        for start in at[np.unique(found.keys[at], return_index=True)[1]].tolist():
+            automaton.add_word(characters[start : start + width], True)
         automaton.make_automaton()
-        starts = []
-        for text in np.unique(found.text[confirmed]).tolist():
-            for end, _ in automaton.iter(characters, int(table.first[text]), int(table.first[text + 1])):
-                if (text, int(found.keys[end - width + 1])) in wanted:
-                    starts.append(end - width + 1)
-        np.add.at(edges, starts, 1)
-        np.add.at(edges, np.array(starts) + width, -1)
+        starts, texts = [], []
+        for i in np.unique(text).tolist():
+            ends = [end for end, _ in automaton.iter(characters, int(table.first[i]), int(table.first[i + 1]))]
+            starts += ends
+            texts.append(np.full(len(ends), i, np.uint64))
+        # A phrase goes only from the texts it was confirmed for, not from the first that has it.
+        starts = np.array(starts, np.int64) - width + 1
+        wanted = mix(found.keys[at], text.astype(np.uint64))
+        starts = starts[np.isin(mix(found.keys[starts], np.concatenate(texts)), wanted)]
+        edges += np.bincount(starts, minlength=len(edges)) - np.bincount(starts + width, minlength=len(edges))
     return np.cumsum(edges[:-1]) > 0
 
 
