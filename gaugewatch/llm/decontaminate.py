@@ -104,6 +104,10 @@ class Benchmark:
                     index = self.classes.setdefault((seed, sample, tuple(steps.tolist())), {})
                     index.setdefault(int(key[0]), []).append((k, int(s)))
         self.keys = {c: np.array(sorted(index), np.uint64) for c, index in self.classes.items()}
+        # A bit table for each hash tells most windows apart without a search.
+        self.tables = {c: np.zeros(1 << 18, bool) for c in self.keys}
+        for c, keys in self.keys.items():
+            self.tables[c][keys >> np.uint64(46)] = True
         self.gate = np.zeros(1 << int(_GATE_BITS), bool)
         if first_words:
             self.gate[np.concatenate(first_words) >> (np.uint64(64) - _GATE_BITS)] = True
@@ -128,8 +132,9 @@ class Benchmark:
                         mine[c] = mix(mine[c], written)
             for c, keys in mine.items():
                 known = self.keys[c]
-                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                for i in np.flatnonzero(known[at] == keys).tolist():
+                likely = np.flatnonzero(self.tables[c][keys >> np.uint64(46)])
+                at = np.minimum(np.searchsorted(known, keys[likely]), len(known) - 1)
+                for i in likely[known[at] == keys[likely]].tolist():
                     for item, offset in self.classes[c][int(keys[i])]:
                         found.add((int(text[i]), item, int(starts[i]) - offset))
         return found

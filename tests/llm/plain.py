@@ -127,7 +127,7 @@ def chat(turns):
 
 def by_id(df, *columns):
     key = df.columns[0]
-    rows = df.select(key, *columns).collect()
+    rows = df.select(key, *(columns or df.columns[1:])).collect()
     assert len({r[0] for r in rows}) == len(rows)
     return {r[0]: tuple(r[1:]) for r in rows}
 
