@@ -15,10 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugewatch.models.arrays import BatchModel, DenseWeights
-from gaugewatch.models.native import NATIVE_MODELS
 
-# Most registry rows read into the driver; a larger registry is a misconfiguration.
-MAX_REGISTRY_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -59,14 +56,8 @@ class RegisteredModel:
         ]
         return BatchModel(load=lambda: fn, window_size=self.window_size, kind=self.kind)
 
-    def native_model(self):
-        return NATIVE_MODELS[self.kind]
-
 
 def _rows(models: DataFrame) -> list[RegisteredModel]:
-    n = models.count()
-    if n > MAX_REGISTRY_ROWS:
-        raise ValueError(f"model registry has {n} rows; at most {MAX_REGISTRY_ROWS} are supported")
     out = []
     for r in models.collect():
         d = r.asDict()
@@ -108,10 +99,3 @@ def find_model(models: DataFrame, name: str, version: int, signature: str) -> Re
     if len(found) != 1:
         raise LookupError(f"expected one model {name} v{version} '{signature}', found {len(found)}")
     return found[0]
-
-
-def model_by_id(models: DataFrame, model_id: int) -> RegisteredModel:
-    found = _rows(models.filter(F.col("model_id") == model_id))
-    if len(found) != 1:
-        raise LookupError(f"expected one model with id {model_id}, found {len(found)}")
-    return found[0]

@@ -532,14 +532,21 @@ def stream_ensemble(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_lateness(spark: SparkSession, d: str) -> DataFrame:
-    """The streamed ensemble accepting forecasts up to 200 ms after their bucket ends."""
+    """The streamed ensemble of forecasts that came within 200 ms after their bucket's end."""
     base = run_dir(spark, "stream_lateness")
-    params = DetectorParams(lateness_ms=DEFAULTS.lateness_ms)
-    streams.replica_ensemble_stage(spark, _stream_path(d, "replica_forecasts"), f"{base}/averaged", f"{base}/_chk",
-                                   params=params)
+    streams.lateness_stage(spark, _stream_path(d, "replica_forecasts"), f"{base}/judged", f"{base}/_chk/judged")
+    streams.timely_ensemble_stage(spark, f"{base}/judged", f"{base}/averaged", f"{base}/_chk/averaged", max_files=4)
     return spark.read.parquet(f"{base}/averaged")
 
 
+def stream_late_forecasts(spark: SparkSession, d: str) -> DataFrame:
+    """The replica forecasts that came too late for their bucket, and by how much."""
+    base = run_dir(spark, "stream_late_forecasts")
+    streams.lateness_stage(spark, _stream_path(d, "replica_forecasts"), f"{base}/judged", f"{base}/_chk")
+    late = tables.read_flagged(spark, f"{base}/judged", "is_late").filter("is_late").drop("is_late")
+    return late.withColumn("late_ms", F.col("watermark_ms") - F.col("bucket_end_ms"))
+
+
 def stream_join_forecasts(spark: SparkSession, d: str) -> DataFrame:
     """The clean-reading stream joined to the replica-forecast stream on equal time per sensor."""
     base = run_dir(spark, "stream_join_forecasts")

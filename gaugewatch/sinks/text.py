@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gaugewatch.functions.formats import alert_header, alert_line, reading_line, score_line
 
 OUTPUTS = ("clean", "outliers", "predictions", "scores", "alerts")
-# Upper bound on lines per text file, so that a reader can load a file whole.
+# Upper bound on lines per text file.
 MAX_LINES_PER_FILE = 1_000_000
 
 
@@ -61,12 +61,7 @@ def read_lines(spark: SparkSession, path: str, keys: Sequence[str] = ("sensor_id
 
 
 def read_alert_lines(spark: SparkSession, path: str, keys: Sequence[str] = ("sensor_id",)) -> DataFrame:
-    """Read the alert output back with ``seq`` 1 for each header and 2 for its line.
-
-    Files are read whole (each is bounded by ``MAX_LINES_PER_FILE``) so that the
-    position of a line in its file is known.
-    """
-    df = spark.read.text(path, wholetext=True)
-    cols = _key_columns(df, keys)
-    lines = df.select(*cols, F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")))
-    return lines.select(*keys, (F.col("pos") % 2 + 1).cast("int").alias("seq"), F.col("col").alias("line"))
+    """Read the alert output back with ``seq`` 1 for each header and 2 for its line."""
+    lines = read_lines(spark, path, keys)
+    seq = F.when(F.col("line") == alert_header(), 1).otherwise(2)
+    return lines.select(*keys, seq.alias("seq"), "line")

@@ -69,14 +69,14 @@ def parse_reading_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok = s.rlike(READING_LINE)
     fields = [_long(_group(s, READING_LINE, 1)).alias("data_id"), _long(_group(s, READING_LINE, 2)).alias("ts_ms")]
     fields += [_double(_group(s, READING_LINE, 3 + j)).alias(f) for j, f in enumerate(FEATURES)]
-    parsed = src.filter(ok).select("file_name", "line_no", "kind", *fields)
+    parsed = src.filter(ok).select("file_name", "line_no", "kind", "line", *fields)
     # An integer too long for 64 bits does not make a reading either.
-    good = parsed.filter(F.col("data_id").isNotNull() & F.col("ts_ms").isNotNull())
+    good = parsed.filter(F.col("data_id").isNotNull() & F.col("ts_ms").isNotNull()).drop("line")
     bad = src.filter(~ok).select(
         "file_name", "line_no", "line", F.when(s == "", F.lit("empty")).otherwise(F.lit("malformed")).alias("reason")
     ).unionByName(
         parsed.filter(F.col("data_id").isNull() | F.col("ts_ms").isNull()).select(
-            "file_name", "line_no", F.lit(None).cast("string").alias("line"), F.lit("out_of_range").alias("reason")
+            "file_name", "line_no", "line", F.lit("out_of_range").alias("reason")
         )
     )
     return good, bad

@@ -3,9 +3,10 @@
 State per (series, bucket) is the count and per-feature sums of the first P
 usable forecasts, the id and time of the P-th, and whether the bucket was
 emitted.  A bucket is emitted once, when its P-th forecast arrives, without
-waiting for the watermark.  Forecasts are accepted until the watermark passes
-the bucket's end plus the allowed lateness; later ones are dropped by the
-watermark, and an event-time timeout then frees the bucket's state.
+waiting for the watermark.  Once the watermark has passed the bucket's end by
+``KEPT_MS``, an event-time timeout frees the bucket's state, and forecasts that
+come after that are dropped.  ``streaming.lateness`` applies a tighter limit first,
+where one is wanted.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from gaugewatch.operators.ensemble import bucket_start, usable
 from gaugewatch.operators.forecast import nan_features
 from gaugewatch.schema import DEFAULTS, FEATURES
 
+# How long a bucket's state outlives the bucket, in event time.
+KEPT_MS = 15 * 60 * 1000
+
 STATE_SCHEMA = T.StructType(
     [
         T.StructField("count", T.LongType()),
@@ -44,12 +48,15 @@ OUTPUT_SCHEMA = T.StructType(
 )
 
 
-def quorum_state_fn(replicas: int, interval_ms: int, lateness_ms: int):
+def quorum_state_fn(replicas: int, interval_ms: int, kept_ms: int):
     def fn(key, pdfs, state):
         if state.hasTimedOut:
             state.remove()
             return
         sensor, start = int(key[0]), int(key[1])
+        freed_at = start + interval_ms + kept_ms
+        if freed_at <= state.getCurrentWatermarkMs():
+            return
         if state.exists:
             s = state.get
             count, emitted, data_id, ts_ms = int(s[0]), bool(s[1]), s[2], s[3]
@@ -74,7 +81,7 @@ def quorum_state_fn(replicas: int, interval_ms: int, lateness_ms: int):
                      **{f: [means[j]] for j, f in enumerate(FEATURES)}}
                 )
         state.update((count, emitted, data_id, ts_ms, *[float(x) for x in sums]))
-        state.setTimeoutTimestamp(start + interval_ms + lateness_ms)
+        state.setTimeoutTimestamp(freed_at)
 
     return fn
 
@@ -84,16 +91,14 @@ def stream_ensemble(
     keys: Sequence[str] = ("sensor_id",),
     replicas: int = 3,
     interval_ms: int = DEFAULTS.interval_ms,
-    lateness_ms: int = DEFAULTS.lateness_ms,
+    kept_ms: int = KEPT_MS,
 ) -> DataFrame:
     """Averaged forecasts of a stream of replica forecasts, one per (series, bucket) with a quorum."""
     b = forecasts.filter(usable(forecasts)).withColumn("bucket_start_ms", bucket_start(interval_ms))
-    # The watermark runs on the bucket's end, delayed by the lateness plus one
-    # bucket, so a forecast is late once the watermark passes end + lateness.
     b = b.withColumn("bucket_end", F.timestamp_millis(F.col("bucket_start_ms") + F.lit(interval_ms)))
-    b = b.withWatermark("bucket_end", f"{lateness_ms + interval_ms} milliseconds")
+    b = b.withWatermark("bucket_end", f"{kept_ms} milliseconds")
     out = b.groupBy(*keys, "bucket_start_ms").applyInPandasWithState(
-        quorum_state_fn(replicas, interval_ms, lateness_ms),
+        quorum_state_fn(replicas, interval_ms, kept_ms),
         outputStructType=OUTPUT_SCHEMA,
         stateStructType=STATE_SCHEMA,
         outputMode="append",

@@ -35,6 +35,7 @@ from gaugewatch.schema import (
 from gaugewatch.sinks import text
 from gaugewatch.sources.readings import ingest_readings, is_valid_reading, nan_if_null
 from gaugewatch.streaming.ensemble import stream_ensemble
+from gaugewatch.streaming.lateness import JUDGED_SCHEMA, is_late, judged_forecasts
 from gaugewatch.streaming.windows import FORECAST_SCHEMA, stream_windows
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -166,8 +167,24 @@ def replica_ensemble_stage(spark, source: str, out_dir: str, checkpoint: str, tr
                            replicas: int = 3, params: DetectorParams = DEFAULTS, max_files=None):
     """Averaged replica forecasts, emitted as each bucket reaches its quorum."""
     rf = read_stream(spark, source, REPLICA_FORECASTS_SCHEMA, max_files)
-    out = stream_ensemble(rf, ["sensor_id"], replicas, params.interval_ms, params.lateness_ms)
-    return _run(out, out_dir, checkpoint, trigger)
+    return _run(stream_ensemble(rf, ["sensor_id"], replicas, params.interval_ms), out_dir, checkpoint, trigger)
+
+
+def lateness_stage(spark, source: str, out_dir: str, checkpoint: str, trigger=AVAILABLE_NOW,
+                   params: DetectorParams = DEFAULTS, max_files=None):
+    """Replica forecasts split by whether they came too late, in a table partitioned on ``is_late``."""
+    judged = judged_forecasts(read_stream(spark, source, REPLICA_FORECASTS_SCHEMA, max_files), params.interval_ms)
+    return _run(judged.withColumn("is_late", is_late(params.lateness_ms)), out_dir, checkpoint, trigger, partition_by="is_late")
+
+
+def timely_ensemble_stage(spark, judged_dir: str, out_dir: str, checkpoint: str, trigger=AVAILABLE_NOW,
+                          replicas: int = 3, params: DetectorParams = DEFAULTS, max_files=None):
+    """Averaged replica forecasts of the timely side of ``lateness_stage``'s table."""
+    reader = spark.readStream.schema(T.StructType([*JUDGED_SCHEMA.fields, T.StructField("is_late", T.StringType())]))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    timely = reader.parquet(judged_dir).filter(~F.col("is_late").cast("boolean"))
+    return _run(stream_ensemble(timely, ["sensor_id"], replicas, params.interval_ms), out_dir, checkpoint, trigger)
 
 
 def replica_join_stage(spark, readings_source: str, forecasts_source: str, out_dir: str, checkpoint: str,
@@ -202,21 +219,6 @@ def _ensure_dir(spark: SparkSession, path: str) -> None:
         fs.mkdirs(p)
 
 
-def alerts_to_console(spark: SparkSession, scores_dir: str, checkpoint: str, trigger=AVAILABLE_NOW):
-    """Publish each alert of a score table to the driver's console: header, then alert line."""
-    from gaugewatch.sinks.tables import read_flagged
-
-    schema = read_flagged(spark, scores_dir, "is_alert").schema
-    scores = spark.readStream.schema(schema).parquet(scores_dir)
-    records = text.alert_records(scores.filter(F.col("is_alert").cast("boolean")))
-    q = records.select("line").writeStream.format("console").option("truncate", "false").option(
-        "checkpointLocation", checkpoint
-    ).trigger(**trigger).start()
-    if trigger.get("availableNow"):
-        q.awaitTermination()
-    return q
-
-
 def detect_stream(spark, source: str, base: str, trigger=AVAILABLE_NOW, max_files=None,
                   params: DetectorParams = DEFAULTS):
     """The three stages of the streamed detector, each with its own checkpoint under ``base``."""
