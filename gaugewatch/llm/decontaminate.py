@@ -22,17 +22,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugewatch.llm.text_arrays import mix, slices, words
+from gaugewatch.llm.text_arrays import Words, mix, slices, words
 
 # Benchmark text held by each task at a time.
 BLOCK_BYTES = 8 << 20
 _STARTS = 6
+# Places of one item compared at once.
+_PLACES = 1024
 _GATE_BITS = np.uint64(22)
 
 
@@ -54,26 +57,40 @@ class Hashing:
         return np.sort(rng.choice(np.arange(1, reach), min(self.sampled, reach - 1), replace=False))
 
 
-def walk(units: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int, steps: int) -> Iterator[np.ndarray]:
-    """The words written at each step by walks from ``starts``; 0 once past their ``ends``."""
-    at = starts.copy()
-    padded = np.append(units, np.uint64(0))
+def fenced(table: Words) -> np.ndarray:
+    """The word hashes of several texts, with a 0 after each text, where walks stop."""
+    units = np.zeros(len(table.hashes) + len(table.first) - 1, np.uint64)
+    units[np.arange(len(table.hashes)) + table.text_of_each()] = table.hashes
+    return units
+
+
+def walk(units: np.ndarray, starts: np.ndarray, seed: int, steps: int) -> Iterator[np.ndarray]:
+    """Where walks from ``starts`` stand at each of up to 64 steps; bit k of a word's hash moves step k on."""
+    moves = np.where(units == 0, np.uint64(0), mix(units, np.full(1, seed + 1, np.uint64))).view(np.int64)
+    at = starts
     for step in range(steps):
-        written = np.where(at < ends, padded[np.minimum(at, len(units))], np.uint64(0))
-        yield written
-        at += (mix(written, np.full(1, (seed << 16) + step + 1, np.uint64)) >> np.uint64(40)).astype(np.int64) & 1
+        yield at
+        at = at + ((moves[at] >> step) & 1)
+
+
+def _bit_table(keys: np.ndarray) -> tuple[np.ndarray, np.uint64]:
+    """A table that tells most other keys apart, and how far to shift a key to look it up."""
+    bits = max(18, len(keys).bit_length() + 4)
+    table, shift = np.zeros(1 << bits, bool), np.uint64(64 - bits)
+    table[keys >> shift] = True
+    return table, shift
 
 
-def edit_distance(item: np.ndarray, place: np.ndarray) -> int:
-    """Fewest word edits that turn ``item`` into some part of ``place``."""
-    ramp = np.arange(len(place) + 1)
-    row = np.zeros(len(place) + 1, np.int64)
+def edit_distances(item: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each row of ``places``, the fewest word edits that turn ``item`` into some part of it."""
+    ramp = np.arange(places.shape[1] + 1, dtype=np.int32)
+    row = np.zeros((len(places), len(ramp)), np.int32)
     for word in item:
-        changed = row[:-1] + (place != word)
-        row = row + 1
-        np.minimum(row[1:], changed, out=row[1:])
-        row = np.minimum.accumulate(row - ramp) + ramp
-    return int(row.min())
+        changed = row[:, :-1] + (places != word)
+        row += 1
+        np.minimum(row[:, 1:], changed, out=row[:, 1:])
+        row = np.minimum.accumulate(row - ramp, axis=1) + ramp
+    return row.min(axis=1)
 
 
 class Benchmark:
@@ -86,6 +103,7 @@ class Benchmark:
         self.items = [table.hashes[a:b] for a, b in zip(table.first[:-1], table.first[1:])]
         known, counts = np.unique(table.hashes, return_counts=True)
         self.classes: dict[tuple, dict] = {}
+        pairs: dict[tuple, list] = {}
         first_words = []
         for k, item in enumerate(self.items):
             if len(item) < min_words:
@@ -94,72 +112,77 @@ class Benchmark:
             half = item[: -(-len(item) // 2)]
             starts = np.argsort(counts[np.searchsorted(known, half)], kind="stable")[:_STARTS]
             first_words.append(half[starts])
-            for s, seed in ((s, seed) for seed in range(hashing.walks) for s in starts):
-                written = list(walk(item, np.array([s]), np.array([len(item)]), seed, hashing.longest))
+            units = np.append(item, np.uint64(0))
+            for seed in range(hashing.walks):
+                written = [units[at] for at in walk(units, starts, seed, hashing.longest)]
                 for sample in range(hashing.samples):
-                    steps = hashing.steps(seed, sample, len(item) // 2)
-                    key = written[0]
-                    for step in steps:
-                        key = mix(key, written[step])
-                    index = self.classes.setdefault((seed, sample, tuple(steps.tolist())), {})
-                    index.setdefault(int(key[0]), []).append((k, int(s)))
+                    steps = hashing.steps(seed, sample, len(item) // 2).tolist()
+                    keys = mix(written[0], written[steps[0]])
+                    c = seed, sample, tuple(steps)
+                    pairs.setdefault(c, []).append(keys)
+                    for step in steps[1:]:
+                        keys = mix(keys, written[step])
+                    for key, start in zip(keys.tolist(), starts.tolist()):
+                        self.classes.setdefault(c, {}).setdefault(key, []).append((k, start))
         self.keys = {c: np.array(sorted(index), np.uint64) for c, index in self.classes.items()}
-        # A bit table for each hash tells most windows apart without a search.
-        self.tables = {c: np.zeros(1 << 18, bool) for c in self.keys}
-        for c, keys in self.keys.items():
-            self.tables[c][keys >> np.uint64(46)] = True
+        # Most windows differ from all items in the first two words sampled; the others go on.
+        self.pairs = {c: _bit_table(np.concatenate(keys)) for c, keys in pairs.items()}
         self.gate = np.zeros(1 << int(_GATE_BITS), bool)
         if first_words:
             self.gate[np.concatenate(first_words) >> (np.uint64(64) - _GATE_BITS)] = True
 
-    def collisions(self, table) -> set[tuple[int, int, int]]:
-        """(text, item, word where the item would begin) for windows that share a hash."""
-        units = table.hashes
-        starts = np.flatnonzero(self.gate[units >> (np.uint64(64) - _GATE_BITS)])
+    def collisions(self, table: Words) -> set[tuple[int, int, int]]:
+        """(item, text, word where the item would begin) for windows that share a hash."""
+        starts = np.flatnonzero(self.gate[table.hashes >> (np.uint64(64) - _GATE_BITS)])
         text = np.searchsorted(table.first, starts, "right") - 1
-        ends = table.first[text + 1]
-        found = set()
+        units, begin = fenced(table), starts + text
+        first, found = units[begin], set()
         for seed in range(self.hashing.walks):
-            mine = {c: None for c in self.classes if c[0] == seed}
-            if not mine:
-                continue
-            last = max(max(steps) for _, _, steps in mine)
-            for step, written in enumerate(walk(units, starts, ends, seed, last + 1)):
+            mine = [c for c in self.classes if c[0] == seed]
+            last = max((c[2][-1] for c in mine), default=-1)
+            left: dict[tuple, tuple[np.ndarray, np.ndarray]] = {}
+            for step, at in enumerate(walk(units, begin, seed, last + 1)):
                 for c in mine:
-                    if step == 0:
-                        mine[c] = written
+                    if step == c[2][0]:
+                        keys, (table_of_pairs, shift) = mix(first, units[at]), self.pairs[c]
+                        likely = np.flatnonzero(table_of_pairs[keys >> shift])
+                        left[c] = likely, keys[likely]
                     elif step in c[2]:
-                        mine[c] = mix(mine[c], written)
-            for c, keys in mine.items():
+                        likely, keys = left[c]
+                        left[c] = likely, mix(keys, units[at[likely]])
+            for c, (likely, keys) in left.items():
                 known = self.keys[c]
-                likely = np.flatnonzero(self.tables[c][keys >> np.uint64(46)])
-                at = np.minimum(np.searchsorted(known, keys[likely]), len(known) - 1)
-                for i in likely[known[at] == keys[likely]].tolist():
-                    for item, offset in self.classes[c][int(keys[i])]:
-                        found.add((int(text[i]), item, int(starts[i]) - offset))
+                same = known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
+                for i, key in zip(likely[same].tolist(), keys[same].tolist()):
+                    for item, offset in self.classes[c][key]:
+                        found.add((item, int(text[i]), int(starts[i]) - offset))
         return found
 
 
+def _closest(item: np.ndarray, table: Words, text: np.ndarray, begin: np.ndarray, allowed: int) -> Iterator[tuple[int, int]]:
+    """(text, edits) for each text where ``item`` stands near one of the places, with at most ``allowed`` edits."""
+    best: dict[int, int] = {}
+    for k in range(0, len(text), _PLACES):
+        t, at = text[k : k + _PLACES, None], begin[k : k + _PLACES, None] + np.arange(-allowed, len(item) + allowed)
+        inside = (at >= table.first[t]) & (at < table.first[t + 1])
+        edits = edit_distances(item, np.where(inside, table.hashes[np.where(inside, at, 0)], np.uint64(0)))
+        for i in np.flatnonzero(edits <= allowed).tolist():
+            best[int(t[i, 0])] = min(int(edits[i]), best.get(int(t[i, 0]), allowed))
+    yield from best.items()
+
+
 def _find(items: list[tuple[int, str]], hashing: Hashing, similarity: float, min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         benchmark = Benchmark(items, hashing, min_words)
         for batch in slices(batches):
             table = words(batch.column("text"), lower=True)
-            ids = batch.column("id").to_pylist()
-            best: dict[tuple[int, int], int] = {}
-            for text, item, begin in sorted(benchmark.collisions(table)):
-                wanted = benchmark.items[item]
-                allowed = int((1 - similarity) * len(wanted) + 1e-9)
-                if best.get((text, item), allowed + 1) == 0:
-                    continue
-                low, high = table.first[text], table.first[text + 1]
-                place = table.hashes[max(low, begin - allowed) : min(high, begin + len(wanted) + allowed)]
-                exact = begin >= low and np.array_equal(table.hashes[begin : begin + len(wanted)], wanted) and begin + len(wanted) <= high
-                distance = 0 if exact else edit_distance(wanted, place)
-                if distance <= allowed:
-                    best[text, item] = min(distance, best.get((text, item), distance))
-            if best:
-                rows = [(ids[t], benchmark.ids[k], d, len(benchmark.items[k])) for (t, k), d in best.items()]
+            ids, rows = batch.column("id").to_pylist(), []
+            for k, places in groupby(sorted(benchmark.collisions(table)), key=lambda c: c[0]):
+                item = benchmark.items[k]
+                _, text, begin = np.array(list(places)).T
+                for t, edits in _closest(item, table, text, begin, int((1 - similarity) * len(item) + 1e-9)):
+                    rows.append((ids[t], benchmark.ids[k], edits, len(item)))
+            if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["id", "item_id", "edits", "item_words"])
 
     return run
