@@ -3,20 +3,20 @@
 Similar documents are first partitioned into clusters, then compared in groups.
 
 1. Each set of n-gram hashes is cut into parts by hash range.  Two sets above the
-   threshold differ in few n-grams, so with one part more than that they agree on a
-   whole part.  Documents that share a part are joined to the first that has it, and
-   the components of these links are the clusters: every similar pair lies in one.
-   A part that is empty says nothing; a set with an empty part is also cut by further
-   hashes, until it has none.
+   threshold differ in few n-grams, so a set with more non-empty parts than that agrees
+   with the other on one of them.  Documents that share a part are joined to the first
+   that has it, and the components of these links are the clusters: every similar pair
+   lies in one.  A set with too many empty parts is also cut by further hashes.
 2. A cluster is read in blocks of bounded size, each pair of blocks by one task.
 3. In a task, sets are sorted so that similar ones are neighbours and taken in groups.
    A token-group matrix holds each group's union of n-grams.  A set's overlap with a
    union bounds its overlap with every member, so only the groups whose bound reaches
    the threshold are opened, and only for members not linked with it already.
 
-Step 1 loses no pair where the differences allowed leave ``_PART`` n-grams a part
-(thresholds of about 88 % or more).  Below that, parts of that size are cut by several
-hashes, enough to miss a pair at the threshold with a chance below one in a million.
+Step 1 loses no pair of small sets, nor any where the differences allowed leave five
+n-grams a part (thresholds of about 85 % or more).  Otherwise parts of ``_PART`` n-grams
+are signed, by several hashes if need be, in such number that a pair at the threshold is
+missed with a chance below one in a million.
 
 Defined results: null, empty and blank texts have no n-grams and no links; a text with
 fewer than n words has one, its whole word sequence; repeated texts are linked.
@@ -41,6 +41,7 @@ from gaugewatch.llm.text_arrays import mix, slices, window_hashes, words
 CLUSTER_BLOCK_BYTES = 6 << 20
 _GROUP = 16
 _PART = 8
+_SMALL = 32
 _MISSES = math.log(1e6)
 
 
@@ -60,44 +61,52 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 @dataclass
 class Parts:
-    """How sets are cut into parts at a threshold of ``percent``."""
+    """How sets are cut into parts at a threshold of ``percent``, 80 at least."""
 
     percent: int
 
     def __post_init__(self):
+        if self.percent < 80:
+            raise ValueError("sets less than 80 % alike differ in too many n-grams to agree on a part")
         tops, top = [], 0
         while top < 1 << 40:
             top = (top + 1) * 100 // self.percent
             tops.append(top)
         self.tops = np.array(tops)
 
-    def cuts(self, size_class: int) -> tuple[int, int]:
-        """Parts, and the number of hashes to cut by, for pairs whose larger set is in this class."""
+    def cuts(self, size_class: int) -> tuple[int, int, int]:
+        """Parts to cut into and differences allowed, for pairs whose larger set is in this class.
+
+        The third number is how many parts to sign; 0 means more non-empty ones than differences.
+        """
         top = int(self.tops[size_class])
         differences = (100 - self.percent) * 2 * top // (100 + self.percent)
-        parts = max(1, min(differences + 1, top // _PART))
-        if parts == differences + 1:
-            return parts, 1
-        return parts, math.ceil(_MISSES / (parts * math.exp(-differences / parts)))
+        parts = differences + 1 + differences // 16
+        if top < _SMALL or parts * 5 <= top:
+            return parts, differences, 0
+        parts = top // _PART
+        return parts, differences, math.ceil(_MISSES / (1 - 1 / parts) ** differences)
 
     def signatures(self, tokens: np.ndarray) -> np.ndarray:
         """Hashes of the set's parts; similar sets share at least one."""
         made = []
         own = int(np.searchsorted(self.tops, len(tokens)))
         for size_class in (own, own + 1):
-            parts, hashes = self.cuts(size_class)
+            parts, differences, wanted = self.cuts(size_class)
             bounds = (np.arange(1, parts, dtype=np.float64) / parts * 2.0**64).astype(np.uint64)
-            level = 0
-            while True:
+            level, signed, done = 0, 0, False
+            while not done:
                 seen = np.sort(mix(tokens, np.full(1, level, np.uint64))) if level else tokens
                 cut = np.concatenate([[0], np.searchsorted(seen, bounds), [len(seen)]])
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(seen, np.full(1, 77, np.uint64)))])
                 full = cut[1:] > cut[:-1]
                 label = np.arange(parts, dtype=np.uint64) + np.uint64((size_class << 40) + (level << 32))
-                made.append(mix(sums[cut[1:]] - sums[cut[:-1]], label)[full])
-                level += 1
-                if level >= hashes and (hashes > 1 or full.all()):
-                    break
+                signature = mix(sums[cut[1:]] - sums[cut[:-1]], label)
+                if wanted:
+                    signature, full = signature[: wanted - signed], full[: wanted - signed]
+                made.append(signature[full])
+                level, signed = level + 1, signed + len(full)
+                done = signed >= wanted if wanted else full.sum() > differences
         return np.concatenate(made)
 
 

@@ -3,13 +3,14 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gaugewatch.llm import chat_format, warc
 from gaugewatch.llm.decontaminate import find_benchmark_passages
 from gaugewatch.llm.exact_dedup import Trie, exact_duplicates
-from gaugewatch.llm.jaccard_join import jaccard_components
+from gaugewatch.llm.jaccard_join import Parts, jaccard_components
 from gaugewatch.llm.language_id import identify_languages
 from gaugewatch.llm.packing import WordEncoder, pack_documents
 from gaugewatch.llm.phrase_dedup import remove_repeated_phrases
@@ -72,6 +73,21 @@ def test_jaccard_components(docs, texts, percent, width):
     plain.assert_equal(plain.by_id(jaccard_components(docs, percent, width)), plain.jaccard(texts, percent, width))
 
 
+@pytest.mark.parametrize("percent", [90, 80])
+def test_similar_sets_share_a_part_at_every_size(percent):
+    rng, cutter = np.random.default_rng(5), Parts(percent)
+    for size in [*range(1, 80), 150, 700, 3_000, 40_000, 300_000]:
+        tokens = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+        # The smallest subset, and the smallest overlap of equal sizes, that still reach the threshold.
+        apart = size * (100 - percent) // (100 + percent)
+        others = [tokens[rng.permutation(size)[: -(-size * percent // 100)]]]
+        others.append(np.concatenate([tokens[rng.permutation(size)[apart:]], rng.integers(0, 2**64, apart, dtype=np.uint64)]))
+        mine = cutter.signatures(tokens)
+        assert len(mine) <= 40 * size + 400
+        for other in others:
+            assert len(np.intersect1d(mine, cutter.signatures(np.sort(other)))), size
+
+
 def test_packing_fills_sequences_without_gaps(docs, texts):
     rows = pack_documents(docs, vocabulary(), 256).collect()
     encoder = WordEncoder(vocabulary()).tokenizer
