@@ -510,17 +510,11 @@ def stream_detect_anomalies(spark: SparkSession, d: str) -> DataFrame:
     """The whole detector over the reading stream, feeding all five text outputs."""
     base = run_dir(spark, "stream_detect_anomalies")
     streams.detect_stream(spark, _stream_path(d, "sensor_readings"), base)
-    streams.write_text_outputs(spark, base)
-    parts = [
-        text.read_lines(spark, f"{base}/clean").select(F.lit("clean").alias("output"), *KEYS, "line"),
-        text.read_lines(spark, f"{base}/outliers").select(F.lit("outliers").alias("output"), *KEYS, "line"),
-        text.read_lines(spark, f"{base}/predictions").select(F.lit("predictions").alias("output"), *KEYS, "line"),
-        text.read_lines(spark, f"{base}/scores_text").select(F.lit("scores").alias("output"), *KEYS, "line"),
-        text.read_alert_lines(spark, f"{base}/alerts").select(F.lit("alerts").alias("output"), *KEYS, "line"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = None
+    for name in text.OUTPUTS:
+        read = text.read_alert_lines if name == "alerts" else text.read_lines
+        lines = read(spark, f"{base}/text/{name}").select(F.lit(name).alias("output"), *KEYS, "line")
+        out = out.unionByName(lines) if out else lines
     return out
 
 

@@ -7,13 +7,14 @@ progress and state in a checkpoint folder.  ``trigger`` is passed through:
 ``{"availableNow": True}`` drains what has landed and stops, ``{"processingTime":
 "10 seconds"}`` runs continuously.
 
-The whole detector is three chained jobs, since a streaming query has one sink
+The whole detector is chained jobs, since a streaming query has one sink
 and Spark limits what may follow custom state:
 
 1. split: readings -> clean and outlier tables;
 2. forecast: clean table -> per-sensor windows (state) -> forecast table;
 3. score: clean table joined with the forecast table (stream-stream, state
-   freed by watermarks) -> score table, and alerts.
+   freed by watermarks) -> score table;
+4. publish: each new row of these tables -> one line of the five text outputs.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gaugewatch.models.arrays import BatchModel
 from gaugewatch.operators.filters import is_alert, is_outlier
 from gaugewatch.operators.scoring import distance
 from gaugewatch.schema import (
@@ -107,12 +109,22 @@ SPLIT_SCHEMA = T.StructType(
 )
 
 
-def clean_stream(spark, split_dir: str, max_files=None) -> DataFrame:
+# Stage 3's table, likewise.
+SCORE_SCHEMA = T.StructType(
+    [
+        *[T.StructField(c, T.LongType()) for c in ("sensor_id", "data_id", "ts_ms")],
+        *[T.StructField(f, T.DoubleType()) for f in FEATURES],
+        T.StructField("pred_data_id", T.LongType()),
+        *[T.StructField(f, T.DoubleType()) for f in PRED_FEATURES],
+        T.StructField("distance", T.DoubleType()),
+        T.StructField("is_alert", T.StringType()),
+    ]
+)
+
+
+def clean_stream(spark, split_dir: str) -> DataFrame:
     """The clean side of stage 1's table, as a stream."""
-    reader = spark.readStream.schema(SPLIT_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    df = reader.parquet(split_dir)
+    df = read_stream(spark, split_dir, SPLIT_SCHEMA)
     return df.filter(~F.col("is_outlier").cast("boolean")).drop("is_outlier")
 
 
@@ -122,15 +134,15 @@ def windows_stream(spark, source: str, out_dir: str, checkpoint: str, emit: str
     clean = valid_stream(read_stream(spark, source, max_files=max_files)).filter(
         ~is_outlier(params.outlier_threshold)
     )
-    out = stream_windows(clean, ["sensor_id"], params.window_size, emit, params.horizon_ms)
+    out = stream_windows(clean, ["sensor_id"], params.window_size, emit, params.horizon_ms, stride=params.stride)
     return _run(out, out_dir, checkpoint, trigger)
 
 
 def forecast_stage(spark, split_dir: str, out_dir: str, checkpoint: str, trigger=AVAILABLE_NOW,
-                   params: DetectorParams = DEFAULTS):
+                   params: DetectorParams = DEFAULTS, model: BatchModel | None = None):
     """Stage 2: forecasts from the clean table's stream."""
     out = stream_windows(clean_stream(spark, split_dir), ["sensor_id"], params.window_size, "forecasts",
-                         params.horizon_ms)
+                         params.horizon_ms, model, params.stride)
     return _run(out, out_dir, checkpoint, trigger)
 
 
@@ -196,18 +208,26 @@ def replica_join_stage(spark, readings_source: str, forecasts_source: str, out_d
     return _run(out, out_dir, checkpoint, trigger)
 
 
-def write_text_outputs(spark: SparkSession, base: str) -> None:
-    """Render the staged tables of a streamed run as the five text outputs."""
-    from gaugewatch.sinks.tables import read_flagged
+def publish_stage(spark, base: str, trigger=AVAILABLE_NOW) -> list:
+    """Stage 4: the five text outputs, under ``base``/text, one streaming query each.
 
-    split = read_flagged(spark, f"{base}/split", "is_outlier")
-    text.write_lines(text.reading_lines(split.filter(~F.col("is_outlier"))), f"{base}/clean", mode="overwrite")
-    text.write_lines(text.reading_lines(split.filter(F.col("is_outlier"))), f"{base}/outliers", mode="overwrite")
-    fc = spark.read.parquet(f"{base}/forecasts")
-    text.write_lines(text.reading_lines(fc), f"{base}/predictions", mode="overwrite")
-    scores = read_flagged(spark, f"{base}/scores", "is_alert")
-    text.write_lines(text.score_lines(scores), f"{base}/scores_text", mode="overwrite")
-    text.write_lines(text.alert_records(scores.filter(F.col("is_alert"))), f"{base}/alerts", mode="overwrite")
+    The file sink's commit log makes every row of the stage tables one record, also
+    across restarts.
+    """
+    split = read_stream(spark, f"{base}/split", SPLIT_SCHEMA)
+    outlier = F.col("is_outlier").cast("boolean")
+    scores = read_stream(spark, f"{base}/scores", SCORE_SCHEMA)
+    lines = {
+        "clean": text.reading_lines(split.filter(~outlier)),
+        "outliers": text.reading_lines(split.filter(outlier)),
+        "predictions": text.reading_lines(read_stream(spark, f"{base}/forecasts", FORECAST_SCHEMA)),
+        "scores": text.score_lines(scores),
+        "alerts": text.alert_records(scores.filter(F.col("is_alert").cast("boolean"))),
+    }
+    return [
+        _run(rows.select("sensor_id", "line"), f"{base}/text/{name}", f"{base}/_chk/text_{name}", trigger, "sensor_id", "text")
+        for name, rows in lines.items()
+    ]
 
 
 def _ensure_dir(spark: SparkSession, path: str) -> None:
@@ -220,13 +240,21 @@ def _ensure_dir(spark: SparkSession, path: str) -> None:
 
 
 def detect_stream(spark, source: str, base: str, trigger=AVAILABLE_NOW, max_files=None,
-                  params: DetectorParams = DEFAULTS):
-    """The three stages of the streamed detector, each with its own checkpoint under ``base``."""
-    for stage in ("split", "forecasts"):
+                  params: DetectorParams = DEFAULTS, model: BatchModel | None = None, delay: str = JOIN_DELAY) -> list:
+    """The streamed detector with its text outputs, each stage with its own checkpoint under ``base``.
+
+    A reading or forecast that comes more than ``delay`` behind the newest event time is
+    not scored.  Copies of one model forecast alike, so ``params.replicas`` must be 1;
+    ``replica_ensemble_stage`` averages forecasts that come from several models.
+    """
+    if params.replicas != 1:
+        raise ValueError("the streamed detector runs one replica of its model")
+    for stage in ("split", "forecasts", "scores"):
         _ensure_dir(spark, f"{base}/{stage}")
     return [
         split_stream(spark, source, f"{base}/split", f"{base}/_chk/split", trigger, max_files, params),
-        forecast_stage(spark, f"{base}/split", f"{base}/forecasts", f"{base}/_chk/forecasts", trigger, params),
+        forecast_stage(spark, f"{base}/split", f"{base}/forecasts", f"{base}/_chk/forecasts", trigger, params, model),
         score_stage(spark, f"{base}/split", f"{base}/forecasts", f"{base}/scores", f"{base}/_chk/scores", trigger,
-                    params),
+                    params, delay),
+        *publish_stage(spark, base, trigger),
     ]

@@ -5,10 +5,13 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from gaugewatch.models.arrays import BatchModel, ramp_batch
 from gaugewatch.operators import windows
 from gaugewatch.plans.detect import detect_anomalies
-from gaugewatch.schema import RAW_READINGS_SCHEMA, DetectorParams
+from gaugewatch.schema import FEATURES, RAW_READINGS_SCHEMA, DetectorParams
+from gaugewatch.sinks import text
 from gaugewatch.streaming import jobs
+from gaugewatch.streaming import windows as stream_windows
 from tests.fixtures import TINY, tiny
 
 PARAMS = DetectorParams(window_size=3, horizon_ms=200)
@@ -51,6 +54,41 @@ def test_stream_detector_restart_equals_batch(spark, scratch):
     assert got == want
 
 
+def test_stream_detector_publishes_each_line_once(spark, scratch):
+    src, base = f"{scratch}/src", f"{scratch}/run"
+    for part, (lo, hi) in enumerate([(0, 2), (2, 6), (6, 10)]):
+        _land(spark, src, TINY[lo:hi], part)
+        jobs.detect_stream(spark, _source_glob(src), base, params=PARAMS)
+        assert text.read_lines(spark, f"{base}/text/clean").count() == sum(r[6] <= 42 for r in TINY[:hi])
+        text.read_alert_lines(spark, f"{base}/text/alerts").collect()
+    jobs.detect_stream(spark, _source_glob(src), base, params=PARAMS)
+    batch = detect_anomalies(tiny(spark), ["sensor_id"], PARAMS)
+    want = {
+        "clean": text.reading_lines(batch.clean),
+        "outliers": text.reading_lines(batch.outliers),
+        "predictions": text.reading_lines(batch.forecasts),
+        "scores": text.score_lines(batch.scores),
+        "alerts": text.alert_records(batch.alerts),
+    }
+    for name, lines in want.items():
+        got = [r.line for r in text.read_lines(spark, f"{base}/text/{name}").collect()]
+        assert got and sorted(got) == sorted(part for r in lines.collect() for part in r.line.split("\n")), name
+
+
+def test_stream_forecasts_honour_stride_and_model(spark, scratch, monkeypatch):
+    monkeypatch.setattr(stream_windows, "SLICE_ROWS", 2)
+    params = DetectorParams(window_size=3, horizon_ms=200, stride=2)
+    model = BatchModel(load=lambda: ramp_batch, window_size=4, key="ramp of four")
+    src, base = f"{scratch}/src", f"{scratch}/run"
+    for part, (lo, hi) in enumerate([(0, 5), (5, 10)]):
+        _land(spark, src, TINY[lo:hi], part)
+        jobs.detect_stream(spark, _source_glob(src), base, params=params, model=model)
+    columns = ["data_id", "ts_ms", *FEATURES]
+    got = spark.read.parquet(f"{base}/forecasts").select(columns).collect()
+    want = detect_anomalies(tiny(spark), ["sensor_id"], params, model).forecasts.select(columns).collect()
+    assert got and sorted(got) == sorted(want)
+
+
 def test_stream_split_is_exactly_once(spark, scratch):
     src, out, chk = f"{scratch}/src", f"{scratch}/out", f"{scratch}/chk"
     _land(spark, src, TINY[:5], 0)
