@@ -7,7 +7,7 @@ streams its documents through it to locate every occurrence; the words covered g
 
 Defined results: words are split at ASCII white space and compared as they stand; a
 null text has none; the document with the smallest id keeps its words, also those that
-it repeats itself.
+it repeats itself, and in every row if it occurs more than once.
 """
 
 from __future__ import annotations

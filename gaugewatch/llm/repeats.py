@@ -69,7 +69,7 @@ def _compare(table: pa.Table) -> pa.Table:
     text = np.repeat(np.arange(len(ids), dtype=np.int32), counts)[order]
     first = text[new][np.cumsum(new) - 1]
     flags = np.zeros(len(keys), np.uint8)
-    flags[order] = np.where(~new | again, ELSEWHERE, 0) | np.where(new & again, FIRST, 0) | np.where(text != first, EARLIER, 0)
+    flags[order] = np.where(~new | again, ELSEWHERE, 0) | np.where(new & again, FIRST, 0) | np.where(ids[text] != ids[first], EARLIER, 0)
     del order, text, first
     some = np.add.reduceat(flags, starts[:-1], dtype=np.int64) > 0
     data = flags.tobytes()

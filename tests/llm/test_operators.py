@@ -68,6 +68,13 @@ def test_repeated_phrases(docs, texts, width):
     plain.assert_equal(plain.by_id(remove_repeated_phrases(docs, width)), plain.phrases(texts, width))
 
 
+def test_rows_that_occur_twice_keep_their_phrases(spark):
+    text = " ".join(f"w{k}" for k in range(20))
+    rows = spark.createDataFrame([(1, text), (1, text), (2, f"{text} end")], "doc_id long, text string").repartition(3)
+    found = remove_repeated_phrases(rows, 13).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in found) == [(1, 20, 0), (1, 20, 0), (2, 21, 20)]
+
+
 @pytest.mark.parametrize(("percent", "width"), [(90, 3), (80, 5)])
 def test_jaccard_components(docs, texts, percent, width):
     plain.assert_equal(plain.by_id(jaccard_components(docs, percent, width)), plain.jaccard(texts, percent, width))
