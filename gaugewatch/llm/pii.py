@@ -10,7 +10,8 @@ identifiers that stand in them.
 All of it is DataFrame expressions.  Texts without a digit or an @ are not searched.
 
 Defined results: a null text is empty; spans are in code points, end exclusive; a
-found identifier that overlaps a seed adds nothing.
+found identifier that overlaps a seed adds nothing; each row has the spans of its own
+text, also where rows share an id.
 """
 
 from __future__ import annotations
@@ -38,10 +39,13 @@ _CONTEXT = 60
 
 
 def matches(texts: DataFrame, pattern: str) -> DataFrame:
-    """One row per match in ``text``: id, start, end, value, and the text before and after it."""
+    """One row per match in ``text``: id, text_hash, start, end, value, and the text before and after it.
+
+    Equal rows give their matches once.
+    """
     between = F.split("text", pattern, -1)
     found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-    rows = texts.select("id", found.alias("found"), between.alias("between")).where(F.size("found") > 0)
+    rows = texts.select("id", "text_hash", found.alias("found"), between.alias("between")).where(F.size("found") > 0)
     part = F.transform(
         F.sequence(F.lit(1), F.size("found")),
         lambda i: F.struct(
@@ -52,10 +56,10 @@ def matches(texts: DataFrame, pattern: str) -> DataFrame:
             F.substring(F.element_at("between", i + 1), 1, _CONTEXT).alias("after"),
         ),
     )
-    rows = rows.select("id", F.inline(part))
-    so_far = Window.partitionBy("id").orderBy("i")
+    rows = rows.select("id", "text_hash", F.inline(part)).distinct()
+    so_far = Window.partitionBy("id", "text_hash").orderBy("i")
     end = F.sum(F.col("gap") + F.length("value")).over(so_far)
-    return rows.withColumn("end", end).select("id", (F.col("end") - F.length("value")).alias("start"), "end", "value", "before", "after")
+    return rows.withColumn("end", end).select("id", "text_hash", (F.col("end") - F.length("value")).alias("start"), "end", "value", "before", "after")
 
 
 def _luhn(digits: Column) -> Column:
@@ -94,14 +98,18 @@ def _patterns(rows: DataFrame) -> DataFrame:
     return rows.withColumn("pattern", F.explode(both)).where(~F.col("pattern").rlike(r"^\s*_|_\s*$") | F.col("pattern").rlike(r"\S+\s\S+ _$"))
 
 
+def _same_text(a: DataFrame, b: DataFrame) -> Column:
+    return a["id"].eqNullSafe(b["id"]) & (a["text_hash"] == b["text_hash"])
+
+
 def contextual(texts: DataFrame, known: DataFrame, rounds: int = 3, min_score: float = 0.6, min_seeds: int = 3) -> DataFrame:
-    """Identifiers that stand where the ``known`` ones do: id, start, end, kind."""
+    """Identifiers that stand where the ``known`` ones do: id, text_hash, start, end, kind."""
     others = matches(texts.where(F.col("text").rlike("[0-9]")), _IDENTIFIER)
-    taken = known.select("id", F.col("start").alias("a"), F.col("end").alias("b"))
-    others = others.join(taken, (others["id"] == taken["id"]) & (others["start"] < taken["b"]) & (taken["a"] < others["end"]), "left_anti")
-    columns = ["id", "start", "end", "kind", "value", "before", "after"]
+    taken = known.select("id", "text_hash", F.col("start").alias("a"), F.col("end").alias("b"))
+    others = others.join(taken, _same_text(others, taken) & (others["start"] < taken["b"]) & (taken["a"] < others["end"]), "left_anti")
+    columns = ["id", "text_hash", "start", "end", "kind", "value", "before", "after"]
     rows = known.select(*columns).union(others.withColumn("kind", F.lit(None).cast("string")).select(*columns))
-    edges = staged(_patterns(rows).select("id", "start", "end", "kind", "value", "pattern"), "identifier_contexts")
+    edges = staged(_patterns(rows).select("id", "text_hash", "start", "end", "kind", "value", "pattern"), "identifier_contexts")
     graph = edges.groupBy("pattern", "value").agg(F.max("kind").alias("kind"))
     taught = graph.groupBy("pattern").agg(F.count("kind").alias("seeds"), F.max("kind").alias("taught")).where(F.col("seeds") >= min_seeds)
     graph = staged(graph.join(taught, "pattern"), "identifier_graph")
@@ -112,22 +120,24 @@ def contextual(texts: DataFrame, known: DataFrame, rounds: int = 3, min_score: f
         values = graph.join(patterns, "pattern").groupBy("value").agg(F.greatest(F.max(score), F.avg("trust")).alias("score"))
     trusted = patterns.where(F.col("trust") >= min_score).join(taught, "pattern")
     found = edges.where(F.col("kind").isNull()).join(trusted, "pattern")
-    return found.groupBy("id", "start", "end").agg(F.max("taught").alias("kind"))
+    return found.groupBy("id", "text_hash", "start", "end").agg(F.max("taught").alias("kind"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``seeds`` and ``spans``, arrays of (start, kind number, kind, end) in order."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
     known = staged(seeds(texts), "personal_data")
     added = contextual(texts, known)
-    rows = known.select("id", "start", "end", "kind", F.lit(True).alias("seed"))
-    rows = rows.union(added.select("id", "start", "end", "kind", F.lit(False)))
+    rows = known.select("id", "text_hash", "start", "end", "kind", F.lit(True).alias("seed"))
+    rows = rows.union(added.select("id", "text_hash", "start", "end", "kind", F.lit(False)))
     number = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
     span = F.struct("start", number.alias("number"), "kind", "end")
-    per = rows.groupBy("id").agg(
+    per = rows.groupBy("id", "text_hash").agg(
         F.array_sort(F.collect_list(F.when(F.col("seed"), span))).alias("seeds"), F.array_sort(F.collect_list(span)).alias("spans")
     )
     none = F.array().cast("array<struct<start:bigint,number:int,kind:string,end:bigint>>")
-    return docs.select(F.col(id_col).cast("long").alias("id")).join(per, "id", "left").select(
-        F.col("id").alias(id_col), F.coalesce("seeds", none).alias("seeds"), F.coalesce("spans", none).alias("spans")
+    keys = texts.select("id", "text_hash")
+    return keys.join(per, _same_text(keys, per), "left").select(
+        keys["id"].alias(id_col), F.coalesce("seeds", none).alias("seeds"), F.coalesce("spans", none).alias("spans")
     )

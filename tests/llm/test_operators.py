@@ -122,6 +122,15 @@ def test_personal_data(spark):
     assert listed == {i: plain._spans(t or "") for i, t in rows}
 
 
+def test_personal_data_of_rows_that_share_an_id(spark):
+    # Made-up addresses.
+    texts = ["to a@b.example or c@d.example", "to a@b.example or c@d.example", "from 10.0.0.1"]
+    rows = [(i, t) for i in (1, None) for t in texts]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    got = [(r.doc_id or 0, [(s.kind, s.start, s.end) for s in r.spans]) for r in found]
+    assert sorted(got) == sorted((i or 0, plain._spans(t)) for i, t in rows)
+
+
 def test_contexts_teach_unseen_identifiers(spark):
     # Made-up members: most numbers are phone numbers, one is of no known form.
     rows = [(i, f"please call member now +1 555 010 {i:04d} today thanks") for i in range(20)] + [(99, "please call member now AB-99-1234 today thanks")]
