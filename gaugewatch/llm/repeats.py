@@ -4,6 +4,9 @@ Every text yields a sequence of entries: 64-bit keys, each with a bucket.  A tas
 packs the keys of its texts into one row per bucket, so the shuffle moves eight bytes
 a key.  Each bucket is sorted on its own, neighbours are compared, and what comes back
 is a byte of flags for each entry of the texts that have any.
+
+Rows may share an id: flags belong to an id and a text, and equal rows have theirs in
+common, each entry with what any of the rows got.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ Entries = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 def _pack(entries: Entries):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids = batch.column("id").to_numpy()
+            ids, hashes = batch.column("id").to_numpy(), batch.column("text_hash").to_numpy()
             text, key, bucket = entries(batch)
             order = np.argsort(bucket, kind="stable")
             text, key, bucket = text[order], key[order], bucket[order]
@@ -40,11 +43,12 @@ def _pack(entries: Entries):
             rows = []
             for a, b in zip(edges[:-1], edges[1:]):
                 new = np.concatenate([[0], np.flatnonzero(np.diff(text[a:b])) + 1, [b - a]])
-                rows.append((int(bucket[a]), ids[text[a:b][new[:-1]]].tobytes(), np.diff(new).astype(np.int32).tobytes(), key[a:b].tobytes()))
+                mine = text[a:b][new[:-1]]
+                rows.append((int(bucket[a]), ids[mine].tobytes(), hashes[mine].tobytes(), np.diff(new).astype(np.int32).tobytes(), key[a:b].tobytes()))
             if rows:
                 buckets, *packed = zip(*rows)
                 columns = [pa.array(buckets, pa.int32()), *map(pa.array, packed)]
-                yield pa.RecordBatch.from_arrays(columns, ["bucket", "ids", "counts", "keys"])
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "ids", "hashes", "counts", "keys"])
 
     return run
 
@@ -53,13 +57,14 @@ def _compare(table: pa.Table) -> pa.Table:
     """One bucket: sort all entries by key, then text and place, and compare neighbours."""
     joined = lambda c, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(c)])
     ids, counts, keys = joined("ids", np.int64), joined("counts", np.int32), joined("keys", np.uint64)
+    hashes = joined("hashes", np.int64)
     by_id = np.argsort(ids, kind="stable")
     starts = np.concatenate([[0], np.cumsum(counts)])
     if (by_id[1:] < by_id[:-1]).any():
         counts_sorted = counts[by_id]
         shift = starts[:-1][by_id] - np.concatenate([[0], np.cumsum(counts_sorted)[:-1]])
         keys = keys[np.arange(len(keys)) + np.repeat(shift, counts_sorted)]
-        ids, counts = ids[by_id], counts_sorted
+        ids, hashes, counts = ids[by_id], hashes[by_id], counts_sorted
         starts = np.concatenate([[0], np.cumsum(counts)])
     order = np.argsort(keys, kind="stable")
     ranked = keys[order]
@@ -72,19 +77,23 @@ def _compare(table: pa.Table) -> pa.Table:
     flags[order] = np.where(~new | again, ELSEWHERE, 0) | np.where(new & again, FIRST, 0) | np.where(ids[text] != ids[first], EARLIER, 0)
     del order, text, first
     some = np.add.reduceat(flags, starts[:-1], dtype=np.int64) > 0
-    data = flags.tobytes()
-    bucket = table.column("bucket")[0].as_py()
-    rows = [(int(ids[i]), bucket, data[starts[i] : starts[i + 1]]) for i in np.flatnonzero(some).tolist()]
-    i, b, f = zip(*rows) if rows else ((), (), ())
-    return pa.table({"id": pa.array(i, pa.int64()), "bucket": pa.array(b, pa.int32()), "flags": pa.array(f, pa.binary())})
+    found: dict[tuple[int, int], np.ndarray] = {}
+    for i in np.flatnonzero(some).tolist():
+        row, mine = (int(ids[i]), int(hashes[i])), flags[starts[i] : starts[i + 1]]
+        found[row] = found[row] | mine if row in found else mine
+    i, h = zip(*found) if found else ((), ())
+    bucket = np.full(len(found), table.column("bucket")[0].as_py(), np.int32)
+    data = pa.array([f.tobytes() for f in found.values()], pa.binary())
+    return pa.table({"id": pa.array(i, pa.int64()), "text_hash": pa.array(h, pa.int64()), "bucket": bucket, "flags": data})
 
 
 def recurring(rows: DataFrame, entries: Entries) -> DataFrame:
     """``rows`` (id, text, and what ``entries`` reads) with ``repeats``: flags by bucket, for ``unpack``."""
-    packed = rows.mapInArrow(_pack(entries), "bucket int, ids binary, counts binary, keys binary")
-    flagged = packed.groupBy("bucket").applyInArrow(_compare, "id long, bucket int, flags binary")
-    per_text = flagged.groupBy("id").agg(F.collect_list(F.struct("bucket", "flags")).alias("repeats"))
-    return rows.join(staged(per_text, "recurring_keys"), "id", "left")
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
+    packed = rows.mapInArrow(_pack(entries), "bucket int, ids binary, hashes binary, counts binary, keys binary")
+    flagged = packed.groupBy("bucket").applyInArrow(_compare, "id long, text_hash long, bucket int, flags binary")
+    per_text = flagged.groupBy("id", "text_hash").agg(F.collect_list(F.struct("bucket", "flags")).alias("repeats"))
+    return rows.join(staged(per_text, "recurring_keys"), ["id", "text_hash"], "left").drop("text_hash")
 
 
 def unpack(repeats: pa.Array, text: np.ndarray, bucket: np.ndarray) -> np.ndarray:

@@ -63,6 +63,17 @@ def test_repeated_strings(docs, texts, width):
     plain.assert_equal(plain.by_id(remove_repeated_strings(docs, width)), plain.strings(texts, width))
 
 
+def test_repeated_strings_of_rows_that_share_an_id(spark):
+    rng = random.Random(11)
+    prose = lambda n: "".join(rng.choice("abcdefghij ") for _ in range(n))
+    whole, other = prose(900), prose(700)
+    # The second text of id 1 is another one; ids 2 and 3 hold parts of the repeated row.
+    rows = [(1, whole), (1, whole), (1, other), (2, prose(50) + whole[100:420] + prose(50)), (3, other[300:] + whole[500:])]
+    found = remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), 200).collect()
+    want = plain.strings(list(enumerate(t for _, t in rows)), 200)
+    assert sorted((r.doc_id, *r[1:]) for r in found) == sorted((i, *want[k]) for k, (i, _) in enumerate(rows))
+
+
 @pytest.mark.parametrize("width", [2, 13])
 def test_repeated_phrases(docs, texts, width):
     plain.assert_equal(plain.by_id(remove_repeated_phrases(docs, width)), plain.phrases(texts, width))
