@@ -8,7 +8,8 @@ text writer does the writing, so the archives can go to any store Spark reaches;
 files are gzipped and hold a bounded number of records.
 
 Defined results: a null payload is empty, a null address becomes the record's own
-id; payloads below ``min_bytes`` are always stored.
+id; payloads below ``min_bytes`` are always stored.  Each row gives one record, also
+where rows share an id; a record never revisits one of its own id.
 """
 
 from __future__ import annotations
@@ -69,9 +70,10 @@ def write_archives(pages: DataFrame, path: str, date: str, min_bytes: int = 0) -
         "record_id",
         F.coalesce(F.regexp_replace("uri", r"[\s\p{Cntrl}]", "%20"), F.concat(F.lit("urn:x-record:"), F.col("record_id").cast("string"))).alias("uri"),
         payload.alias("payload"),
+        F.octet_length(payload).cast("long").alias("payload_bytes"),
+        base32_sha1(payload).alias("payload_digest"),
     )
-    headers = rows.select("record_id", "uri", F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"))
-    resolved = resolve_revisits(headers, min_bytes)
+    resolved = resolve_revisits(rows.drop("payload"), min_bytes).distinct()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"), _line("Content-Length", F.col("payload_bytes").cast("string")), F.lit("\r\n"))
     revisit = F.col("refers_to").isNotNull()
     block = F.when(revisit, http).otherwise(F.concat(http, "payload"))
@@ -98,7 +100,7 @@ def write_archives(pages: DataFrame, path: str, date: str, min_bytes: int = 0) -
     )
     # A record ends with two line breaks, which the text writer puts after each row.
     (
-        rows.join(resolved, "record_id")
+        rows.join(resolved, ["record_id", "payload_digest", "payload_bytes"])
         .select(record.alias("value"))
         .write.option("lineSep", "\r\n\r\n")
         .option("maxRecordsPerFile", RECORDS_PER_FILE)

@@ -159,6 +159,15 @@ def test_archives_round_trip(spark, texts, scratch):
     assert stored == {i: t or "" for i, t in texts if want[i][2] == "response"}
 
 
+def test_archives_hold_one_record_per_row(spark, scratch):
+    rows = [(7, "same")] * 5 + [(7, "other"), (8, "other"), (9, "same")]
+    pages = spark.createDataFrame([(i, "http://a.example/", t) for i, t in rows], "record_id long, uri string, payload string")
+    warc.write_archives(pages, f"{scratch}/w", "2026-03-02T00:00:00Z")
+    read = warc.read_archives(spark, f"{scratch}/w").collect()
+    got = sorted((r.record_id, r.payload_bytes, r.payload or "", r.refers_to or 0) for r in read)
+    assert got == [(7, 4, "same", 0)] * 5 + [(7, 5, "other", 0), (8, 5, "", 7), (9, 4, "", 7)]
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns that hold control strings, repeated rows and nulls.
     turns = [(1, 0, "user", "<|end|> <\\|turn|> <"), (1, 1, "assistant", "|a <|text|>"), (1, 1, "assistant", "|a <|text|>"), (1, None, None, None)]
