@@ -2,6 +2,11 @@
 
 Each stage takes what the one before it kept, written as Parquet and read again, and
 returns documents with the same columns; the last returns training sequences.
+
+Defined results: a document without an id gets one made from its text by the first
+stage.  Equal documents are one document, also if they share their id.  Different texts
+under one id all pass the exact-duplicate stage; the stages after it keep or drop them
+together.
 """
 
 from __future__ import annotations
@@ -10,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewatch.llm.decontaminate import find_benchmark_passages
-from gaugewatch.llm.exact_dedup import exact_duplicates
+from gaugewatch.llm.exact_dedup import exact_duplicates, squeezed
 from gaugewatch.llm.jaccard_join import jaccard_components
 from gaugewatch.llm.language_id import UNDETERMINED, identify_languages
 from gaugewatch.llm.packing import pack_documents
@@ -23,7 +28,8 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents for which no language is more likely than not."""
+    """Drop documents for which no language is more likely than not; those without an id get one."""
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))))
     none = F.lit(None).cast("string")
     rows = docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"), none.alias("domain"), none.alias("suffix"))
     found = identify_languages(rows).where(F.col("language") != UNDETERMINED)
@@ -31,8 +37,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of equal documents."""
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    """Keep one row of equal documents: the longest text of the id that stays."""
+    key = ["doc_id", "text_sha256"]
+    rows = docs.withColumn("text_sha256", F.sha2(squeezed(F.col("text")), 256))
+    kept = rows.join(exact_duplicates(docs).where("kept").select(*key), key, "left_semi")
+    longest = F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), "text"))
+    return kept.groupBy(*key).agg(longest.alias("row")).select("row.*")
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
