@@ -8,12 +8,18 @@ For each row the posterior over languages combines, as in Bayes' rule,
 - a prior for the host, smoothed towards its domain's and that towards the whole
   table's; a row's own text never counts in the priors it meets.
 
-The text model is fitted on about ``sample_rows`` rows whose declared language is
-one of ``languages``, picked by a hash of the id.  Everything else, the priors
-included, covers all rows and comes from grouped sums.
-
-Defined results: without text the other evidence decides; a posterior below
-``min_confidence`` gives ``und``; null host, suffix or declaration is no evidence.
+The languages are those that at least ``min_share`` of the labelled rows declare.  Their
+text models are fitted on about ``sample_rows`` rows, as many for each language as there
+are, picked by a hash of the id.  Everything else, the priors included, covers all rows
+and comes from grouped sums.
+
+One more hypothesis is that the text is in none of them.  It gains as far as the models
+together explain the text worse than halfway between a language they know and one they
+do not.  A text of digits and signs only is in none.
+
+Defined results: without text the other evidence decides; a text in none of the
+languages, or a posterior below ``min_confidence``, gives ``und``; null host, suffix or
+declaration is no evidence.
 """
 
 from __future__ import annotations
@@ -30,63 +36,101 @@ from pyspark.sql import functions as F
 from gaugewatch.llm.staging import staged
 from gaugewatch.llm.text_arrays import slices, text_bytes
 
-LANGUAGES = ("en", "fr", "de", "es")
 UNDETERMINED = "und"
+# Codes that name no single language.
+_NO_LANGUAGE = (UNDETERMINED, "mis", "mul", "zxx", "")
 _BINS = 1 << 16
 # A text counts as so many independent trigrams at most, so that priors keep a say.
 _EFFECTIVE_TRIGRAMS = 60
+# Fewer for the hypothesis of no known language, and fewest in short texts, as names and codes also look like none.
+_EFFECTIVE_UNKNOWN = 16
 # Bytes for the trigrams: letters folded to lower case, every other ASCII byte a space.
 _FOLD = np.array([b if b > 127 or 97 <= b < 123 else b + 32 if 65 <= b < 91 else 32 for b in range(256)], np.uint32)
 
 
 def _trigrams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """A bin for each trigram that holds a letter (0 for others and across texts), and the texts' offsets."""
+    """A bin for each trigram around a letter (0 for others, beside digits and across texts), and the texts' offsets."""
     raw, offsets = text_bytes(batch.column("text"))
     c = _FOLD[raw]
+    # Capitals from À to Þ in UTF-8.
+    c[1:] += np.uint32(32) * ((raw[:-1] == 0xC3) & (raw[1:] >= 0x80) & (raw[1:] < 0x9F))
+    digit = (raw >= 48) & (raw < 58)
     bins = np.zeros(len(c), np.int64)
     if len(c) > 2:
         code = (c[:-2] * np.uint32(961) + c[1:-1] * np.uint32(31) + c[2:]) * np.uint32(2654435761)
-        bins[:-2] = np.where(c[1:-1] == 32, 0, (code >> np.uint32(16)).astype(np.int64))
+        bins[:-2] = np.where((c[1:-1] == 32) | digit[:-2] | digit[2:], 0, (code >> np.uint32(16)).astype(np.int64))
     for k in (1, 2):
         bins[np.maximum(offsets[1:] - k, 0)[offsets[1:] > 0]] = 0
     return bins, offsets
 
 
-def _fit(rows: DataFrame, languages: tuple[str, ...], sample_rows: int) -> np.ndarray:
-    """Log-likelihoods of shape (languages, bins); bin 0 carries no evidence."""
-    labelled = rows.where(F.col("declared").isin(*languages))
-    n = labelled.count()
-    picked = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 * sample_rows // max(n, 1))
+def _declared_languages(labels: dict[str, int], min_share: float) -> tuple[str, ...]:
+    return tuple(sorted(k for k, n in labels.items() if n >= min_share * sum(labels.values())))
+
+
+def _rates(counts: np.ndarray) -> np.ndarray:
+    """Smoothed shares of the bins, by language; bin 0 has none."""
+    rate = counts + 0.5
+    rate[:, 0] = 0
+    return rate / rate.sum(axis=1, keepdims=True)
+
+
+def _known_from(halves: np.ndarray) -> np.ndarray:
+    """For each language the mean log-likelihood under all models together that tells known from unknown."""
+    counts, rates = halves.sum(axis=0), _rates(halves.sum(axis=0))
+    limits = np.zeros(len(counts))
+    fits = lambda seen, pool: float(seen[1:] @ np.log(pool[1:])) / max(seen.sum(), 1)
+    pools = [_rates(half).mean(axis=0) for half in halves]
+    for k, seen in enumerate(counts):
+        others = (rates.sum(axis=0) - rates[k]) / (len(rates) - 1) if len(rates) > 1 else np.full(_BINS, 1 / _BINS)
+        unknown = fits(seen, others)
+        known = [fits(half[k], pool) for half, pool in zip(halves, pools[::-1]) if half[k].any()]
+        limits[k] = (unknown + max(unknown, np.mean(known) if len(known) == 2 else unknown)) / 2
+    return limits
+
+
+def _fit(rows: DataFrame, labels: dict[str, int], languages: tuple[str, ...], sample_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Log-likelihoods of the bins by language and, last, of all together; and the limits of ``_known_from``."""
+    share = [x for k in languages for x in (F.lit(k), F.lit(1_000_000 * sample_rows // len(languages) // max(labels.get(k, 0), 1)))]
+    place = F.xxhash64("id")
+    picked = rows.where(F.col("declared").isin(*languages)).where(F.pmod(place, F.lit(1_000_000)) < F.element_at(F.create_map(*share), F.col("declared")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(languages), _BINS), np.int64)
+        counts = np.zeros((2, len(languages), _BINS), np.int32)
         for batch in slices(batches):
             bins, offsets = _trigrams(batch)
-            for i, declared in enumerate(batch.column("declared").to_pylist()):
-                counts[languages.index(declared)] += np.bincount(bins[offsets[i] : offsets[i + 1]], minlength=_BINS)
+            for i, (declared, half) in enumerate(zip(batch.column("declared").to_pylist(), batch.column("half").to_pylist())):
+                counts[half, languages.index(declared)] += np.bincount(bins[offsets[i] : offsets[i + 1]], minlength=_BINS).astype(np.int32)
         yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()])], ["counts"])
 
-    total = np.zeros((len(languages), _BINS))
-    for row in picked.select("declared", "text").coalesce(8).mapInArrow(count, "counts binary").collect():
-        total += np.frombuffer(row["counts"], np.int64).reshape(total.shape)
-    total[:, 0] = 0
-    rate = (total + 0.5) / (total + 0.5).sum(axis=1, keepdims=True)
-    rate[:, 0] = 1
-    return np.log(rate)
+    halves = np.zeros((2, len(languages), _BINS))
+    for row in picked.select("declared", "text", F.pmod(place, F.lit(2)).alias("half")).coalesce(8).mapInArrow(count, "counts binary").collect():
+        halves += np.frombuffer(row["counts"], np.int32).reshape(halves.shape)
+    halves[:, :, 0] = 0
+    rate = _rates(halves.sum(axis=0))
+    model = np.concatenate([rate, rate.mean(axis=0, keepdims=True)])
+    model[:, 0] = 1
+    return np.log(model), _known_from(halves)
+
 
+def _text_scores(model: np.ndarray, limits: np.ndarray):
+    """Scores of each language and, last, of none of them."""
 
-def _text_scores(model: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = ["id", "declared", "host", "domain", "suffix"]
         for batch in slices(batches):
             bins, offsets = _trigrams(batch)
-            used = np.concatenate([[0], np.cumsum(bins > 0)])
-            used = used[offsets[1:]] - used[offsets[:-1]]
+            within = lambda x: (sums := np.concatenate([[0], np.cumsum(x)]))[offsets[1:]] - sums[offsets[:-1]]
+            used = within(bins > 0)
             weight = np.minimum(used, _EFFECTIVE_TRIGRAMS) / np.maximum(used, 1)
-            scores = np.empty((len(used), len(model)))
-            for k, table in enumerate(model):
-                sums = np.concatenate([[0], np.cumsum(table[bins])])
-                scores[:, k] = (sums[offsets[1:]] - sums[offsets[:-1]]) * weight
+            scores = np.stack([within(table[bins]) * weight for table in model], axis=1)
+            best = scores[:, :-1].argmax(axis=1)
+            raw = text_bytes(batch.column("text"))[0]
+            unlike = limits[best] * used * weight - scores[:, -1]
+            wordless = (within(raw > 32) > 0) & (within(_FOLD[raw] != 32) == 0)
+            long = np.maximum(used, _EFFECTIVE_TRIGRAMS) / (used + _EFFECTIVE_TRIGRAMS)
+            none = np.where(wordless, _EFFECTIVE_TRIGRAMS, unlike * long * _EFFECTIVE_UNKNOWN / _EFFECTIVE_TRIGRAMS)
+            scores[:, -1] = scores[np.arange(len(best)), best] + none
             scores -= scores.max(axis=1, keepdims=True)
             flat = pa.array(scores.ravel())
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(used) + 1, dtype=np.int32) * len(model)), flat)
@@ -97,23 +141,31 @@ def _text_scores(model: np.ndarray):
 
 def identify_languages(
     rows: DataFrame,
-    languages: tuple[str, ...] = LANGUAGES,
+    languages: tuple[str, ...] | None = None,
     sample_rows: int = 20_000,
     declared_error: float = 0.05,
     smoothing: float = 5.0,
     min_confidence: float = 0.5,
+    min_share: float = 0.001,
 ) -> DataFrame:
-    """``rows`` has id, text, declared, host, domain and suffix; returns id, language, confidence, text_language."""
-    languages = tuple(languages)
-    n = range(len(languages))
+    """``rows`` has id, text, declared, host, domain and suffix; returns id, language, confidence, text_language.
+
+    ``languages`` are taken from the declarations unless given.
+    """
     declared = F.lower(F.regexp_extract("declared", r"^\s*([A-Za-z]+)", 1))
     rows = rows.select(F.col("id").cast("long").alias("id"), "text", declared.alias("declared"), "host", "domain", "suffix")
-    model = _fit(rows, languages, sample_rows)
+    labels = {r["declared"]: r["count"] for r in rows.where(~F.col("declared").isin(*_NO_LANGUAGE)).groupBy("declared").count().collect()}
+    # A table without declarations leaves one empty model, so nothing is told apart.
+    known_languages = tuple(languages or _declared_languages(labels, min_share)) or (UNDETERMINED,)
+    model, limits = _fit(rows, labels, known_languages, sample_rows)
+    languages = (*known_languages, UNDETERMINED)
+    n = range(len(languages))
     schema = "id long, declared string, host string, domain string, suffix string, scores array<double>"
-    scored = staged(rows.mapInArrow(_text_scores(model), schema), "language_scores")
+    scored = staged(rows.mapInArrow(_text_scores(model, limits), schema), "language_scores")
 
     weights = [F.exp(F.col("scores")[k]) for k in n]
-    scored = scored.withColumns({f"p{k}": weights[k] / reduce(add, weights) for k in n})
+    whole = reduce(add, weights)
+    scored = scored.withColumns({f"p{k}": weights[k] / whole for k in n})
 
     def sums(key: str) -> DataFrame:
         return scored.where(F.col(key).isNotNull()).groupBy(key).agg(*(F.sum(f"p{k}").alias(f"{key}{k}") for k in n))
@@ -128,13 +180,14 @@ def identify_languages(
     def smoothed(key: str, above: list) -> list[Column]:
         """Shares among the other rows of the same key, drawn towards those of the level above."""
         others = [F.greatest(F.coalesce(F.col(f"{key}{k}") - F.col(f"p{k}"), F.lit(0.0)), F.lit(0.0)) for k in n]
-        return [(others[k] + smoothing * above[k]) / (reduce(add, others) + smoothing) for k in n]
+        whole = reduce(add, others) + smoothing
+        return [(others[k] + smoothing * above[k]) / whole for k in n]
 
     constant = [F.lit(p) for p in overall]
     prior = smoothed("host", smoothed("domain", constant))
     suffix = smoothed("suffix", constant)
-    known = F.col("declared").isin(*languages)
-    wrong = declared_error / max(1, len(languages) - 1)
+    known = F.col("declared").isin(*known_languages)
+    wrong = declared_error / len(known_languages)
     told = [F.when(known, F.when(F.col("declared") == languages[k], 1 - declared_error).otherwise(wrong)).otherwise(1.0) for k in n]
     logs = [F.col("scores")[k] + F.log(prior[k]) + F.log(suffix[k] / constant[k]) + F.log(told[k]) for k in n]
     fused = joined.select("id", "scores", F.array(*logs).alias("logs")).withColumn("top", F.array_max("logs"))

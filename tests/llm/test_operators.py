@@ -203,6 +203,20 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert n == 250 and right > 0.95
 
 
+def test_texts_in_none_of_the_declared_languages(spark, data_root):
+    # Spanish is declared nowhere and German under another code; the last rows are made up.
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    made_up = [(-1, "12 - 5501 / 77 ## 9 " * 9, "en"), (-2, "Każdego ranka mój dziadek szedł do lasu, żeby zbierać grzyby i jagody. " * 3, "en")]
+    docs = docs.union(spark.createDataFrame(made_up, "doc_id long, text string, lang string"))
+    told = F.when(F.col("lang") == "de", "nds").when(F.col("lang") != "es", F.col("lang"))
+    none = F.lit(None).cast("string")
+    rows = docs.select(F.col("doc_id").alias("id"), "text", told.alias("declared"), *(none.alias(c) for c in ("host", "domain", "suffix")))
+    found = identify_languages(rows).join(docs.withColumn("want", F.when(F.col("doc_id") < 0, "und").otherwise(F.coalesce(told, F.lit("und")))), F.col("id") == F.col("doc_id"))
+    right = {r.want: r.right for r in found.groupBy("want").agg(F.avg((F.col("language") == F.col("want")).cast("int")).alias("right")).collect()}
+    assert right.keys() == {"en", "fr", "nds", "und"} and min(right.values()) > 0.95
+    assert {r.language for r in found.where("doc_id < 0").collect()} == {"und"}
+
+
 def test_stored_documents(spark, data_root):
     for tables in ("sf0.001", "odd"):
         if os.path.isdir(f"{data_root}/{tables}"):
