@@ -19,7 +19,10 @@ from gaugewatch.llm.exact_dedup import exact_duplicates
 from gaugewatch.llm.jaccard_join import jaccard_components
 from gaugewatch.llm.language_id import identify_languages, page_evidence
 from gaugewatch.llm.packing import pack_documents
+from gaugewatch.llm.periodic_runs import collapse_periodic_runs
 from gaugewatch.llm.phrase_dedup import remove_repeated_phrases
+from gaugewatch.llm.phrase_graph import collocations
+from gaugewatch.llm.piece_encoding import decode_texts, encode_texts
 from gaugewatch.llm.pii import KINDS, find_personal_data
 from gaugewatch.llm.suffix_dedup import remove_repeated_strings
 from gaugewatch.session import run_dir
@@ -94,3 +97,33 @@ def benchmark_passages(spark: SparkSession, d: str) -> DataFrame:
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Format conversations for training and digest what the examples hold when read back."""
     return chat_format.conversation_digests(chat_format.reply_examples(conversations))
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """Periodic runs of every document: how many, the one with most repeats, and a digest of the text without them."""
+    found = collapse_periodic_runs(documents)
+    # a / b < c / d as whole numbers; among equals the first in order of start and period stays.
+    more = lambda x, y: x["length"] * y["period"] > y["length"] * x["period"]
+    strongest = F.aggregate("runs", F.col("runs")[0], lambda best, r: F.when(more(r, best), r).otherwise(best))
+    line = lambda r: F.concat(F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n"))
+    return found.withColumn("most", F.when(F.size("runs") > 0, strongest)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.*",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", F.transform("runs", line)), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def encoded_documents(spark: SparkSession, d: str) -> DataFrame:
+    """Every document as ids of a merge-type vocabulary, and the text that they decode to."""
+    model = vocabulary("piece_bpe_32k.model")
+    read = decode_texts(encode_texts(_table(spark, d, "documents"), model), model)
+    listed = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return read.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, d: str) -> DataFrame:
+    """The phrases of each language whose words keep each other's company most."""
+    return collocations(_table(spark, d, "documents"))

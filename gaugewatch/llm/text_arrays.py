@@ -19,8 +19,8 @@ SLICE_BYTES = 2 << 20
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(WHITE_SPACE)] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 _BYTE_CODES = np.random.default_rng(20260302).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -29,13 +29,13 @@ _UNBASE = np.uint64(pow(int(_BASE), -1, 2**64))
 _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about SLICE_BYTES of text; a longer text stands alone."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``most`` bytes of text; a longer text stands alone."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         start, size = 0, 0
         for i, n in enumerate(sizes.tolist()):
-            if i > start and size + n > SLICE_BYTES:
+            if i > start and size + n > most:
                 yield batch.slice(start, i - start)
                 start, size = i, 0
             size += n
@@ -103,7 +103,7 @@ def words(column: pa.Array, lower: bool = False) -> Words:
     """Words are maximal runs of bytes other than ASCII white space; ``lower`` folds A-Z."""
     raw, offsets = text_bytes(column)
     if lower:
-        raw = _LOWER[raw]
+        raw = LOWER[raw]
     n = len(raw)
     inside = ~_IS_SPACE[raw]
     edge = np.zeros(n + 1, bool)

@@ -3,7 +3,7 @@
 import base64
 import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 SPACE = re.compile(r"[\x20\x09-\x0D]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -125,6 +125,45 @@ def chat(turns):
     return out
 
 
+def periodic(docs, min_words=24, min_repeats=3):
+    """Runs (start, length, period) and the text without their repeats."""
+    out = {}
+    for i, t in docs:
+        w, runs = WORD.findall(t or ""), []
+        for q in range(1, len(w) // min_repeats + 1):
+            same = "".join("1" if a == b else "0" for a, b in zip(w, w[q:]))
+            for m in re.finditer("1+", same):
+                s, n = m.start(), m.end() - m.start() + q
+                smallest = not any(w[s : s + n - p] == w[s + p : s + n] for p in range(1, q))
+                if n >= max(min_words, min_repeats * q) and smallest:
+                    runs.append((s, n, q))
+        runs.sort(key=lambda r: (r[0], r[2]))
+        gone = {k for s, n, q in runs for k in range(s + q, s + n)}
+        out[i] = (runs, " ".join(x for k, x in enumerate(w) if k not in gone))
+    return out
+
+
+def phrases_together(docs, longest, least, share, top):
+    """(lang, rank, phrase, a, l, r, n, score) from counts of every phrase."""
+    counts, n, out = defaultdict(Counter), Counter(), []
+    for lang, text in docs:
+        lang = lang or "und"
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")):
+            w = re.findall(r"[^\x20\x09]+", piece)
+            n[lang] += len(w)
+            counts[lang].update(tuple(w[i : i + k]) for k in range(1, longest + 1) for i in range(len(w) - k + 1))
+    for lang, f in counts.items():
+        found = {p: a for p, a in f.items() if len(p) > 1 and a >= least}
+        inside = {p[i : i + k] for p, a in found.items() for k in range(2, len(p)) for i in range(len(p) - k + 1) if 100 * a >= share * f[p[i : i + k]]}
+        rows = []
+        for p in found.keys() - inside:
+            score, k = min((2000000 * f[p] // (f[p[:k]] + f[p[k:]]), k) for k in range(1, len(p)))
+            rows.append((-score, -f[p], " ".join(p).encode(), f[p[:k]], f[p[k:]]))
+        for rank, (score, a, p, left, right) in enumerate(sorted(rows)[:top], 1):
+            out.append((lang, rank, p.decode(), -a, left, right, n[lang], -score))
+    return sorted(out)
+
+
 def by_id(df, *columns):
     key = df.columns[0]
     rows = df.select(key, *(columns or df.columns[1:])).collect()
