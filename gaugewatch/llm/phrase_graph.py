@@ -35,8 +35,8 @@ from gaugewatch.llm.text_arrays import LOWER, RangeHasher, mix, slices, text_byt
 UNDETERMINED = "und"
 # Size of the table of frequent pairs: 16 MB, whatever the input.
 PAIR_BITS = 27
-# Text whose equal runs are counted together before they are passed on.
-COUNTED_BYTES = 8 << 20
+# Pairs that a task counts together before it passes them on.
+PAIRS_AT_ONCE = 4_000_000
 _ENDS_PIECE = np.zeros(256, bool)
 _ENDS_PIECE[list(b".,;:!?\n\x0b\x0c\r")] = True
 _BLOCK_BITS = 32768
@@ -74,27 +74,55 @@ class Pieces:
 
 
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, most=COUNTED_BYTES):
-        slots, n = np.unique(Pieces(batch).pair_slots()[1], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(n.astype(np.int32))], ["slot", "n"])
+    """Pairs counted by slot: one row per block of slots, with the slots' places in it and their counts."""
+
+    def counted(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        slots, n = np.unique(np.concatenate(waiting), return_counts=True)
+        blocks, first = np.unique(slots // _BLOCK_BITS, return_index=True)
+        ends = pa.py_buffer((np.append(first, len(slots)) * 4).astype(np.int32).tobytes())
+        numbers = [(slots % _BLOCK_BITS).astype(np.int32), n.astype(np.int32)]
+        packed = [pa.Array.from_buffers(pa.binary(), len(blocks), [None, ends, pa.py_buffer(x.tobytes())]) for x in numbers]
+        return pa.RecordBatch.from_arrays([pa.array(blocks.astype(np.int32)), *packed], ["block", "places", "counts"])
+
+    waiting: list[np.ndarray] = []
+    for batch in slices(batches):
+        waiting.append(Pieces(batch).pair_slots()[1])
+        if sum(map(len, waiting)) > PAIRS_AT_ONCE:
+            yield counted(waiting)
+            waiting = []
+    if waiting:
+        yield counted(waiting)
+
+
+def _mark_frequent(least: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, places, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                total = sums.setdefault(block, np.zeros(_BLOCK_BITS, np.int64))
+                total[np.frombuffer(places, np.int32)] += np.frombuffer(counts, np.int32)
+        for block, total in sums.items():
+            bits = np.packbits(total >= least, bitorder="little").tobytes()
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "bits": pa.array([bits], pa.binary())})
+
+    return run
 
 
 def frequent_pairs(rows: DataFrame, least: int) -> np.ndarray:
     """A bit table that marks every pair of words that occurs ``least`` times or more in a language."""
-    counted = rows.mapInArrow(_pair_counts, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n"))
-    # Blocks of the bitmap functions begin with 1.
-    place = F.col("slot").cast("long") + 1
-    marked = counted.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(place).alias("block"))
+    counted = rows.mapInArrow(_pair_counts, "block int, places binary, counts binary")
+    # Each task holds the counts of its share of the blocks, 16 MB whatever the input.
+    marked = counted.repartition(64, "block").mapInArrow(_mark_frequent(least), "block int, bits binary")
     table = np.zeros(((1 << PAIR_BITS) // _BLOCK_BITS, _BLOCK_BITS // 8), np.uint8)
-    for block, bits in marked.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place))).collect():
-        table[block - 1] = np.frombuffer(bits, np.uint8)
+    for block, bits in marked.collect():
+        table[block] = np.frombuffer(bits, np.uint8)
     return table.ravel()
 
 
 def _runs(pairs, longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, at = pairs.value, TaskContext.get().partitionId() << 40
-        for batch in slices(batches, most=COUNTED_BYTES):
+        for batch in slices(batches):
             p = Pieces(batch)
             n = len(p.starts)
             first, slots = p.pair_slots()
@@ -134,7 +162,8 @@ def phrase_counts(rows: DataFrame, longest: int, least: int) -> tuple[DataFrame,
     """Frequent edges with the place of their first occurrence, frequent phrases of every length, words per language."""
     pairs = rows.sparkSession.sparkContext.broadcast(frequent_pairs(rows, least))
     runs = rows.mapInArrow(_runs(pairs, longest), "lang string, phrase string, size int, f long, piece long, place long")
-    counted = runs.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"), F.min(F.struct("piece", "place")).alias("first"))
+    counted = runs.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"), F.min("piece").alias("piece"), F.min("place").alias("place"))
+    # Pieces come in order of place, so the smallest piece is the one of the first place.
     level = edges = staged(counted, "phrase_edges")
     frequent = None
     for n in range(longest, 0, -1):
@@ -152,7 +181,7 @@ def passage_lengths(edges: DataFrame, unary: DataFrame, longest: int) -> DataFra
     """For each edge the number of words on its path through ``unary`` nodes."""
     inner = unary.select("lang", F.col("phrase").alias("node"), F.lit(0).alias("starts"))
     steps = edges.withColumn("node", _words("phrase", longest - 1)).join(inner.hint("merge"), ["lang", "node"], "left")
-    steps = steps.select("lang", "phrase", "first.*", F.coalesce("starts", F.lit(1)).alias("starts"))
+    steps = steps.select("lang", "phrase", "piece", "place", F.coalesce("starts", F.lit(1)).alias("starts"))
     path = F.sum("starts").over(Window.partitionBy("piece").orderBy("place"))
     length = F.count("*").over(Window.partitionBy("piece", "path")) + longest - 1
     return steps.withColumn("path", path).select("lang", "phrase", length.alias("passage_words"))
