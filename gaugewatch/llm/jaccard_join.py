@@ -7,11 +7,12 @@ Similar documents are first partitioned into clusters, then compared in groups.
    with the other on one of them.  Documents that share a part are joined to the first
    that has it, and the components of these links are the clusters: every similar pair
    lies in one.  A set with too many empty parts is also cut by further hashes.
+   Of documents with equal sets only the first takes part.
 2. A cluster is read in blocks of bounded size, each pair of blocks by one task.
 3. In a task, sets are sorted so that similar ones are neighbours and taken in groups.
    A token-group matrix holds each group's union of n-grams.  A set's overlap with a
    union bounds its overlap with every member, so only the groups whose bound reaches
-   the threshold are opened, and only for members not linked with it already.
+   the threshold are opened, and only while they have members not linked with it.
 
 Step 1 loses no pair of small sets, nor any where the differences allowed leave five
 n-grams a part (thresholds of about 85 % or more).  Otherwise parts of ``_PART`` n-grams
@@ -38,11 +39,12 @@ from gaugewatch.llm.staging import staged
 from gaugewatch.llm.text_arrays import mix, slices, window_hashes, words
 
 # Text of one block of a cluster; a task holds two.
-CLUSTER_BLOCK_BYTES = 6 << 20
+CLUSTER_BLOCK_BYTES = 2 << 20
 _GROUP = 16
 _PART = 8
 _SMALL = 32
 _MISSES = math.log(1e6)
+_SETS = ["id", "n_shingles", "whole", "signatures"]
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -93,34 +95,45 @@ class Parts:
         own = int(np.searchsorted(self.tops, len(tokens)))
         for size_class in (own, own + 1):
             parts, differences, wanted = self.cuts(size_class)
-            bounds = (np.arange(1, parts, dtype=np.float64) / parts * 2.0**64).astype(np.uint64)
-            level, signed, done = 0, 0, False
-            while not done:
-                seen = np.sort(mix(tokens, np.full(1, level, np.uint64))) if level else tokens
-                cut = np.concatenate([[0], np.searchsorted(seen, bounds), [len(seen)]])
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(seen, np.full(1, 77, np.uint64)))])
-                full = cut[1:] > cut[:-1]
-                label = np.arange(parts, dtype=np.uint64) + np.uint64((size_class << 40) + (level << 32))
-                signature = mix(sums[cut[1:]] - sums[cut[:-1]], label)
-                if wanted:
-                    signature, full = signature[: wanted - signed], full[: wanted - signed]
-                made.append(signature[full])
-                level, signed = level + 1, signed + len(full)
-                done = signed >= wanted if wanted else full.sum() > differences
+            if wanted:
+                signature, full = _part_hashes(tokens, parts, 0, -(-wanted // parts))
+                signature, full = signature[:wanted], full[:wanted]
+            else:
+                level = 0
+                signature, full = _part_hashes(tokens, parts, 0, 1)
+                while full[-parts:].sum() <= differences:
+                    level += 1
+                    more = _part_hashes(tokens, parts, level, 1)
+                    signature, full = np.append(signature, more[0]), np.append(full, more[1])
+            label = np.arange(len(full), dtype=np.uint64) + np.uint64(size_class << 40)
+            made.append(mix(signature, label)[full])
         return np.concatenate(made)
 
 
+def _part_hashes(tokens: np.ndarray, parts: int, level: int, levels: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of several levels the hash of each part of the set, and whether the part has tokens."""
+    seen = mix(np.tile(tokens, levels), np.repeat(np.arange(level, level + levels, dtype=np.uint64), len(tokens)))
+    part = ((seen >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    part += np.repeat(np.arange(levels) * parts, len(tokens))
+    order = np.argsort(part, kind="stable")
+    sums = np.append(np.uint64(0), np.cumsum(seen[order]))
+    ends = np.cumsum(np.bincount(part, minlength=levels * parts))
+    begins = np.append(0, ends[:-1])
+    return sums[ends] - sums[begins], ends > begins
+
+
 def _signed(percent: int, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutter = Parts(percent)
         for batch in slices(batches):
-            sizes, signatures = [], []
+            sizes, wholes, signatures = [], [], []
             for tokens in shingle_sets(batch.column("text"), width):
                 sizes.append(len(tokens))
+                wholes.append(int(mix(tokens, tokens).sum().view(np.int64)) if len(tokens) else None)
                 signatures.append(cutter.signatures(tokens) if len(tokens) else tokens)
             ends = np.concatenate([[0], np.cumsum([len(s) for s in signatures])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(signatures).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), lists], ["id", "n_shingles", "signatures"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(wholes, pa.int64()), lists], _SETS)
 
     return run
 
@@ -147,29 +160,38 @@ def similar_links(sets: list[np.ndarray], percent: int) -> list[int]:
     """For each set the index of the first set of its component, by the token-group matrix."""
     order = sorted(range(len(sets)), key=lambda i: (int(sets[i][0]), len(sets[i]), i))
     sets = [sets[i] for i in order]
-    sizes = np.array([len(s) for s in sets])
-    component = np.arange(len(sets))
-    # The matrix by columns: for each token, the groups whose union has it.
-    unions = [np.unique(np.concatenate(sets[g : g + _GROUP])) for g in range(0, len(sets), _GROUP)]
-    tokens = np.concatenate(unions)
-    groups = np.repeat(np.arange(len(unions)), [len(u) for u in unions])
+    n_groups = -(-len(sets) // _GROUP)
+    # Places past the last set stand for empty sets.
+    sizes = np.zeros(n_groups * _GROUP, np.int64)
+    sizes[: len(sets)] = [len(s) for s in sets]
+    component = np.arange(n_groups * _GROUP)
+    # The matrix by columns: for each token the groups whose union has it, and which members do.
+    tokens, groups, members = [], [], []
+    for g in range(n_groups):
+        own = sets[g * _GROUP : (g + 1) * _GROUP]
+        union, place = np.unique(np.concatenate(own), return_inverse=True)
+        tokens.append(union)
+        groups.append(np.full(len(union), g))
+        members.append(np.bincount(place, np.repeat(1 << np.arange(len(own)), [len(s) for s in own])).astype(np.uint16))
+    tokens, groups, members = np.concatenate(tokens), np.concatenate(groups), np.concatenate(members)
     by_token = np.argsort(tokens, kind="stable")
-    tokens, groups = tokens[by_token], groups[by_token]
-    group_of = np.arange(len(sets)) // _GROUP
+    tokens, groups, members = tokens[by_token], groups[by_token], members[by_token]
     for i, mine in enumerate(sets):
         low, high = np.searchsorted(tokens, mine, "left"), np.searchsorted(tokens, mine, "right")
         counts = high - low
-        at = np.arange(counts.sum()) + np.repeat(low - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts)
-        bound = np.bincount(groups[at], minlength=len(unions))
-        opened = 100 * bound >= percent * len(mine)
-        open_to = opened[group_of] & (component != component[i]) & (100 * sizes >= percent * len(mine)) & (100 * len(mine) >= percent * sizes)
-        for j in np.flatnonzero(open_to[:i]).tolist():
-            if component[j] == component[i]:
-                continue
-            place = np.minimum(np.searchsorted(sets[j], mine), sizes[j] - 1)
-            common = int((sets[j][place] == mine).sum())
-            if 100 * common >= percent * (len(mine) + int(sizes[j]) - common):
-                component[component == component[i]] = component[j]
+        at = np.arange(counts.sum()) + np.repeat(low - np.append(0, np.cumsum(counts)[:-1]), counts)
+        bound = np.bincount(groups[at], minlength=n_groups)
+        # Groups of later sets, and those linked with this one already, stay closed.
+        apart = (component != component[i]) & (np.arange(len(component)) < i)
+        opened = (100 * bound >= percent * len(mine)) & apart.reshape(n_groups, _GROUP).any(axis=1)
+        if not opened.any():
+            continue
+        at = at[opened[groups[at]]]
+        has, member = np.nonzero(members[at][:, None] >> np.arange(_GROUP, dtype=np.uint16) & 1)
+        common = np.bincount(groups[at][has] * _GROUP + member, minlength=len(component))
+        similar = apart & (common > 0) & (100 * common >= percent * (len(mine) + sizes - common))
+        if similar.any():
+            component[np.isin(component, component[similar])] = component[i]
     firsts: dict[int, int] = {}
     for k, i in enumerate(order):
         firsts[component[k]] = min(i, firsts.get(component[k], i))
@@ -199,15 +221,18 @@ def _compare(percent: int, width: int):
 def jaccard_components(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``n_shingles`` and ``component_id``, the smallest id it is linked with."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = staged(rows.mapInArrow(_signed(percent, width), "id long, n_shingles long, signatures array<long>"), "set_parts")
+    signed = staged(rows.mapInArrow(_signed(percent, width), "id long, n_shingles long, whole long, signatures array<long>"), "set_parts")
+    # Only the first document of each set is compared.
+    firsts = signed.where("n_shingles > 0").groupBy("whole").agg(F.min("id").alias("id"))
+    compared = staged(signed.join(firsts.hint("merge"), ["id", "whole"], "left_semi"), "distinct_sets")
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = signed.select("id", F.explode("signatures").alias("signature"))
+    parts = compared.select("id", F.explode("signatures").alias("signature"))
     shared = parts.repartition(n, "signature").sortWithinPartitions("signature", "id").mapInArrow(_first_holders, "a long, b long")
     clusters = connected_components(shared).withColumnRenamed("component_id", "cluster")
 
     # The clusters grow with the documents, so they are not to be broadcast at any size.
     members = rows.join(clusters.hint("merge"), "id")
-    blocks = clusters.join(signed.select("id", "n_shingles"), "id").groupBy("cluster")
+    blocks = clusters.join(compared.select("id", "n_shingles"), "id").groupBy("cluster")
     # About eight bytes of text for each n-gram.
     blocks = blocks.agg(F.ceil(F.sum("n_shingles") * 8 / CLUSTER_BLOCK_BYTES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
@@ -215,8 +240,7 @@ def jaccard_components(docs: DataFrame, percent: int = 80, width: int = 5, id_co
     tasks = tasks.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "text")
     links = tasks.groupBy("cluster", "i", "j").applyInArrow(_compare(percent, width), "a long, b long")
     components = connected_components(links)
-    return (
-        signed.select("id", "n_shingles")
-        .join(components, "id", "left")
-        .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
-    )
+    owners = compared.select("id", "whole").join(components.hint("merge"), "id", "left")
+    owners = staged(owners.groupBy("whole").agg(F.min(F.coalesce("component_id", "id")).alias("component_id")), "set_components")
+    found = signed.join(owners.hint("merge"), "whole", "left")
+    return found.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
