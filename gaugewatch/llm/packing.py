@@ -17,6 +17,7 @@ Defined results: a null text is empty and gives a single end-of-document id.
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -55,7 +56,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()).encode() or b"(?!)", re.I)
         self.known: dict[bytes, bytes] = {}
 
     def _unit(self, word: str) -> bytes:
@@ -66,6 +67,9 @@ class WordEncoder:
             word = folded.encode().decode("latin-1").translate(_BYTE_ALPHABET)
         return b"".join([_ID_BYTES(t.id) for t in self.tokenizer.model.tokenize(word)])
 
+    def _whole(self, text: bytes) -> bytes:
+        return b"".join(map(_ID_BYTES, self.tokenizer.encode(text.decode(), add_special_tokens=False).ids))
+
     def _learn(self, new: set[bytes]) -> None:
         others = [b".", b","]
         for word in new:
@@ -82,14 +86,16 @@ class WordEncoder:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [t.translate(_FOLD).split(b" ") for t in texts]
+        # A text with a special token's string, in any case as words are folded, is left to the tokenizer whole.
+        whole = {i: self._whole(t) for i, t in enumerate(texts) if self.special.search(t)}
+        split = [[] if i in whole else t.translate(_FOLD).split(b" ") for i, t in enumerate(texts)]
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
         new = set().union(*split).difference(self.known)
         if new:
             self._learn(new)
         ids = self.known.__getitem__
-        return [b"".join(map(ids, ws)) for ws in split]
+        return [whole[i] if i in whole else b"".join(map(ids, ws)) for i, ws in enumerate(split)]
 
 
 @lru_cache(1)

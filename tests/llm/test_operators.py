@@ -2,17 +2,19 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from gaugewatch.llm import chat_format, warc
 from gaugewatch.llm.decontaminate import find_benchmark_passages
 from gaugewatch.llm.exact_dedup import Trie, exact_duplicates
 from gaugewatch.llm.jaccard_join import Parts, jaccard_components
 from gaugewatch.llm.language_id import identify_languages
-from gaugewatch.llm.packing import WordEncoder, pack_documents
+from gaugewatch.llm.packing import pack_documents
 from gaugewatch.llm.phrase_dedup import remove_repeated_phrases
 from gaugewatch.llm.pii import find_personal_data
 from gaugewatch.llm.queries import personal_data, vocabulary
@@ -108,7 +110,7 @@ def test_similar_sets_share_a_part_at_every_size(percent):
 
 def test_packing_fills_sequences_without_gaps(docs, texts):
     rows = pack_documents(docs, vocabulary(), 256).collect()
-    encoder = WordEncoder(vocabulary()).tokenizer
+    encoder = Tokenizer.from_file(vocabulary())
     sizes = {i: len(encoder.encode(t or "", add_special_tokens=False).ids) + 1 for i, t in texts}
     sequences, pieces = {}, {}
     for r in rows:
@@ -124,6 +126,25 @@ def test_packing_fills_sequences_without_gaps(docs, texts):
     assert len(sequences) <= sum(sizes.values()) / 256 * 1.1 + 1
 
 
+def test_packed_ids_equal_the_tokenizer(spark, texts):
+    # Made up: texts that hold the strings of special tokens.
+    special = ["a<|endoftext|>b", "A <|ENDOFTEXT|> <|startoftext|>, c", "<|endof text|> <|"]
+    rows = list(enumerate([t for _, t in texts] + special))
+    tokenizer = Tokenizer.from_file(vocabulary())
+    want = {}
+    for i, t in rows:
+        ids = [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1]
+        for start in range(0, len(ids), 64):
+            cut = ids[start : start + 64]
+            want[i, start // 64] = (start, len(cut), zlib.crc32(np.array(cut, "<u4").tobytes()))
+    found = pack_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), vocabulary(), 64).collect()
+    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in found} == want
+
+
+def test_packing_an_empty_table(spark):
+    assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), vocabulary()).count() == 0
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     rows = [(1, None), (2, ""), (3, "a@b.c_x@d.ef, é +1 (555) 010-9999 10.0.0.1 999.1.1.1"), (4, "4111 1111 1111 1111 4111-1111-1111-1112 " + "7" * 5000)]
