@@ -112,6 +112,33 @@ SELECT * FROM scores"""
 ALERTS = f"""WITH {_SCORES}
 SELECT * EXCLUDE (is_alert) FROM scores WHERE is_alert"""
 
+ALERT_INCIDENTS = f"""WITH {_SCORES},
+gaps AS (
+  SELECT *, coalesce(ts_ms - lag(ts_ms) OVER (PARTITION BY sensor_id ORDER BY ts_ms) > 3000, true) AS opens
+  FROM scores WHERE is_alert
+),
+grouped AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY sensor_id ORDER BY ts_ms) AS incident FROM gaps
+),
+summed AS (
+  SELECT sensor_id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS n_alerts, max(distance) AS max_distance,
+         arg_min(ts_ms, (-distance, ts_ms)) AS peak_ms, [{_list("sum(({f} - pred_{f}) ** 2)")}] AS apart
+  FROM grouped GROUP BY sensor_id, incident
+)
+SELECT * EXCLUDE (apart), [{_list("'{f}'")}][list_position(apart, list_max(apart))] AS top_feature FROM summed"""
+
+BLIND_SPOTS = f"""WITH {_SCORES},
+seen AS (SELECT sensor_id, data_id, bool_or(NOT isnan(distance)) AS judged FROM scores GROUP BY ALL),
+marked AS (
+  SELECT c.sensor_id, c.data_id, c.ts_ms, s.judged,
+         count(*) FILTER (s.judged) OVER (PARTITION BY c.sensor_id ORDER BY c.data_id) AS stretch
+  FROM clean c LEFT JOIN seen s USING (sensor_id, data_id)
+)
+SELECT sensor_id, min(data_id) AS first_data_id, max(data_id) AS last_data_id,
+       arg_min(ts_ms, data_id) AS start_ms, arg_max(ts_ms, data_id) AS end_ms, count(*) AS n_readings,
+       count(*) FILTER (judged IS NULL) AS n_no_forecast, count(*) FILTER (NOT judged) AS n_missing_value
+FROM marked WHERE judged IS NOT TRUE GROUP BY sensor_id, stretch"""
+
 UNSCORED_FORECASTS = f"""WITH {_FORECASTS}
 SELECT p.sensor_id, p.data_id, p.ts_ms,
        CASE WHEN EXISTS (SELECT 1 FROM flagged o WHERE o.is_outlier AND o.sensor_id = p.sensor_id AND o.ts_ms = p.ts_ms)

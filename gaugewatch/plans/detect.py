@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewatch.models.arrays import window_mean_model
-from gaugewatch.operators.ensemble import ensemble_mean, ensemble_quorum, first_per_bucket, replicate
+from gaugewatch.operators.ensemble import first_per_bucket, replicate
 from gaugewatch.operators.filters import is_outlier
 from gaugewatch.operators.forecast import forecast
 from gaugewatch.operators.scoring import score
@@ -54,10 +54,11 @@ def ensemble_forecast(
     params: DetectorParams = DEFAULTS,
     one_per_bucket: bool = True,
 ) -> DataFrame:
-    """Forecasts of P replicas of the model, averaged per (series, bucket).
+    """Forecasts of P replicas of the model, averaged per reading they start from.
 
-    With one replica each forecast passes through, one per bucket.  With P > 1
-    every replica gets every clean reading and keeps its own windows.
+    With one replica each forecast passes through.  With P > 1 every replica gets
+    every clean reading and keeps its own windows.  ``one_per_bucket`` then keeps
+    one forecast per series and bucket.
     """
     keys = list(keys)
     model = model or window_mean_model(params.window_size)
@@ -65,13 +66,12 @@ def ensemble_forecast(
     if params.replicas == 1:
         fc = forecast(clean, keys, model, size=size, stride=params.stride, horizon_ms=params.horizon_ms)
         fc = fc.drop("n")
-        return first_per_bucket(fc, keys, params.interval_ms) if one_per_bucket else fc
-    rkeys = [*keys, "replica"]
-    copies = replicate(clean, params.replicas)
-    fc = forecast(copies, rkeys, model, size=size, stride=params.stride, horizon_ms=params.horizon_ms)
-    fc = fc.withColumn("emitted_ts", F.lit(None).cast("timestamp"))
-    quorum = ensemble_quorum(fc, keys, params.replicas, params.interval_ms)
-    return ensemble_mean(quorum, keys, params.replicas).drop("bucket_start_ms")
+    else:
+        copies = replicate(clean, params.replicas)
+        fc = forecast(copies, [*keys, "replica"], model, size=size, stride=params.stride, horizon_ms=params.horizon_ms)
+        # Several forecasts may share a bucket, so the replicas of each are told apart by its reading.
+        fc = fc.groupBy(*keys, "data_id", "ts_ms").agg(*[F.avg(f).alias(f) for f in FEATURES])
+    return first_per_bucket(fc, keys, params.interval_ms) if one_per_bucket else fc
 
 
 def detect_anomalies(

@@ -21,6 +21,7 @@ from gaugewatch.operators import ensemble as ens
 from gaugewatch.operators import filters, scoring, tensors, windows
 from gaugewatch.operators.forecast import forecast as run_forecast
 from gaugewatch.plans import detect as det
+from gaugewatch.plans import incidents
 from gaugewatch.plans import incremental
 from gaugewatch.plans import registered as reg
 from gaugewatch.plans import reports
@@ -216,9 +217,9 @@ def replicate(spark: SparkSession, d: str) -> DataFrame:
 
 
 def replicated_ensemble_forecast(spark: SparkSession, d: str) -> DataFrame:
-    """Three replicas of the window-mean model, each with its own windows, averaged per bucket."""
+    """Three replicas of the window-mean model, each with its own windows, averaged per forecast."""
     params = DetectorParams(replicas=REPLICAS)
-    return _forecast_cols(det.ensemble_forecast(_clean(spark, d), KEYS, params=params))
+    return _forecast_cols(det.ensemble_forecast(_clean(spark, d), KEYS, params=params, one_per_bucket=False))
 
 
 # Replica forecasts ---------------------------------------------------------------
@@ -299,6 +300,17 @@ def alerts(spark: SparkSession, d: str) -> DataFrame:
     return det.detect_anomalies(_staged_readings(spark, d), KEYS).alerts
 
 
+def alert_incidents(spark: SparkSession, d: str) -> DataFrame:
+    """Alerts of a sensor that follow each other closely, as one incident each: how long, how bad and by which feature."""
+    return incidents.alert_incidents(det.detect_anomalies(_staged_readings(spark, d), KEYS).alerts, KEYS)
+
+
+def detector_blind_spots(spark: SparkSession, d: str) -> DataFrame:
+    """Stretches of clean readings that got no score or only NaN, where the detector could not have raised an alert."""
+    result = det.detect_anomalies(_staged_readings(spark, d), KEYS)
+    return incidents.blind_spots(result.clean, result.scores, KEYS)
+
+
 def unscored_forecasts(spark: SparkSession, d: str) -> DataFrame:
     """Forecasts that found no clean reading at their target, and why."""
     readings = _staged_readings(spark, d)

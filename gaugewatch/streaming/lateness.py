@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from gaugewatch.operators.forecast import nan_features
 from gaugewatch.schema import DEFAULTS, FEATURES, REPLICA_FORECASTS_SCHEMA
 
 _BEFORE = np.iinfo(np.int64).min
@@ -55,10 +56,11 @@ def judged_forecasts(forecasts: DataFrame, interval_ms: int = DEFAULTS.interval_
     complete = forecasts
     for f in FEATURES:
         complete = complete.filter(F.col(f).isNotNull())
-    return complete.groupBy("sensor_id").applyInPandasWithState(
+    judged = complete.groupBy("sensor_id").applyInPandasWithState(
         _judge(interval_ms), outputStructType=JUDGED_SCHEMA, stateStructType=_STATE, outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    return nan_features(judged)
 
 
 def is_late(lateness_ms: int = DEFAULTS.lateness_ms):

@@ -1,6 +1,7 @@
 """Late replica forecasts over several micro-batches, and after a restart."""
 
 import datetime
+import math
 
 from pyspark.sql import functions as F
 
@@ -44,6 +45,17 @@ def test_late_forecasts_are_dropped_wherever_the_stream_is_cut(spark, scratch):
     assert sorted(r.bucket_start_ms for r in averaged.collect()) == [0, 500_000_000]
 
 
+def test_missing_values_stay_apart_from_failed_calls(spark, scratch):
+    source, out = f"{scratch}/in", f"{scratch}/out"
+    land(spark, source, [forecast(0, 1), forecast(0, 2, 1) | {"moisture": float("nan")}, forecast(0, 3, 2), forecast(0, 4) | {"moisture": None}])
+    jobs.lateness_stage(spark, source, f"{out}/judged", f"{out}/_chk/judged")
+    jobs.timely_ensemble_stage(spark, f"{out}/judged", f"{out}/averaged", f"{out}/_chk/averaged")
+    judged = [r.moisture for r in read_flagged(spark, f"{out}/judged", "is_late").collect()]
+    assert len(judged) == 3 and None not in judged
+    (average,) = spark.read.parquet(f"{out}/averaged").collect()
+    assert average.temperature == 1.0 and math.isnan(average.moisture)
+
+
 def test_replica_ensemble_survives_late_forecasts(spark, scratch):
     source, out = f"{scratch}/in", f"{scratch}/out"
     for rows in ([forecast(0, 1)], [forecast(10**9, 2)], [forecast(10**9 + 10, 3)], [forecast(0, 4, 1), forecast(0, 5, 2)]):
