@@ -58,7 +58,10 @@ def mean_of(*fns: BatchFn) -> BatchFn:
 
 @dataclass(frozen=True)
 class DenseWeights:
-    """One hidden ReLU layer: out = b2 + w2 . relu(w1 . x + b1), all in float32.
+    """One hidden ReLU layer: out = b2 + w2 . relu(w1 . x + b1).
+
+    Inputs, weights and both layers' values are float32.  Each sum is taken in double and
+    rounded once, so it doesn't depend on the order in which a machine adds.
 
     x is the window flattened feature-major (x[f * W + t]); w1 is H x N*W and w2
     is N x H, both row-major.
@@ -91,9 +94,10 @@ class DenseWeights:
             return cls(z["w1"], z["b1"], z["w2"], z["b2"], n_features, window_size)
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
-        flat = x.reshape(x.shape[0], -1).astype(np.float32)
-        hidden = np.maximum(flat @ self.w1.T + self.b1, np.float32(0))
-        return (hidden @ self.w2.T + self.b2).astype(np.float32)
+        flat = x.reshape(x.shape[0], -1).astype(np.float32).astype(np.float64)
+        hidden = (flat @ self.w1.T.astype(np.float64) + self.b1).astype(np.float32)
+        hidden = np.maximum(hidden, np.float32(0)).astype(np.float64)
+        return (hidden @ self.w2.T.astype(np.float64) + self.b2).astype(np.float32)
 
 
 @dataclass(frozen=True)

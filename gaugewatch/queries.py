@@ -31,6 +31,7 @@ from gaugewatch.sinks import tables, text
 from gaugewatch.sources import legacy
 from gaugewatch.sources import readings as src
 from gaugewatch.streaming import jobs as streams
+from gaugewatch.streaming.registered import RegisteredDetector
 
 KEYS = ["sensor_id"]
 # Replica count of the ensemble jobs.
@@ -332,6 +333,11 @@ def detect_anomalies_registered_model(spark: SparkSession, d: str) -> DataFrame:
     return written.select(*reports.REGISTERED_SCORE_COLUMNS)
 
 
+def registered_model_forecasts(spark: SparkSession, d: str) -> DataFrame:
+    """Every sensor forecast by its registered model, each sum taken in double and rounded once."""
+    return _forecast_cols(reg.registered_forecasts(_clean(spark, d), _sensors(spark, d), _models(spark, d)), "model_id")
+
+
 def model_alert_comparison(spark: SparkSession, d: str) -> DataFrame:
     """Registered models compared by how far their forecasts miss and how often they alert."""
     _, scores = reg.detect_registered(_staged_readings(spark, d), _sensors(spark, d), _models(spark, d))
@@ -518,6 +524,15 @@ def stream_score_forecasts(spark: SparkSession, d: str) -> DataFrame:
     return tables.read_flagged(spark, f"{base}/scores", "is_alert").select(*reports.SCORE_COLUMNS)
 
 
+def stream_detect_registered_model(spark: SparkSession, d: str) -> DataFrame:
+    """The whole detector over the reading stream with each sensor's registered model, a stride and three replicas."""
+    base = run_dir(spark, "stream_detect_registered_model")
+    params = DetectorParams(stride=STRIDE, replicas=REPLICAS)
+    job = RegisteredDetector(base, _sensors(spark, d), _models(spark, d), params)
+    job.run(spark, _stream_path(d, "sensor_readings"))
+    return job.table(spark, "scores").select(*reports.REGISTERED_SCORE_COLUMNS)
+
+
 def stream_detect_anomalies(spark: SparkSession, d: str) -> DataFrame:
     """The whole detector over the reading stream, feeding all five text outputs."""
     base = run_dir(spark, "stream_detect_anomalies")
