@@ -12,9 +12,11 @@ Windows start in a document wherever a word stands that some item's window start
 with.  The benchmark is a query set: it is read in blocks of bounded size, each
 compared with all documents.
 
-Defined results: words are folded in A-Z; null texts hold nothing; items of fewer
-than ``min_words`` words are too short to tell and match nothing; of repeated item
-rows each is reported.
+Items so short that no word of them may change are looked up whole, by the hash of
+their words.
+
+Defined results: words are folded in A-Z; null texts hold nothing, and items without
+words match nothing; of repeated item rows each is reported.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugewatch.llm.text_arrays import Words, mix, slices, words
+from gaugewatch.llm.text_arrays import Words, mix, slices, window_hashes, words
 
 # Benchmark text held by each task at a time.
 BLOCK_BYTES = 8 << 20
@@ -96,8 +98,8 @@ def edit_distances(item: np.ndarray, places: np.ndarray) -> np.ndarray:
 class Benchmark:
     """A block of items, their words, and an index of the hashes of their windows."""
 
-    def __init__(self, items: list[tuple[int, str]], hashing: Hashing, min_words: int):
-        self.hashing = hashing
+    def __init__(self, items: list[tuple[int, str]], hashing: Hashing, similarity: float):
+        self.hashing, self.similarity = hashing, similarity
         table = words(pa.array([t for _, t in items], pa.string()), lower=True)
         self.ids = [i for i, _ in items]
         self.items = [table.hashes[a:b] for a, b in zip(table.first[:-1], table.first[1:])]
@@ -105,8 +107,13 @@ class Benchmark:
         self.classes: dict[tuple, dict] = {}
         pairs: dict[tuple, list] = {}
         first_words = []
+        # Items that allow no edits: by length, the items of each hash.
+        self.fixed: dict[int, dict[int, list[int]]] = {}
         for k, item in enumerate(self.items):
-            if len(item) < min_words:
+            if not len(item):
+                continue
+            if not self.allowed(k):
+                self.fixed.setdefault(len(item), {}).setdefault(int(window_hashes(item, len(item))[0]), []).append(k)
                 continue
             # Windows start at the rarest words of the item's first half.
             half = item[: -(-len(item) // 2)]
@@ -131,6 +138,20 @@ class Benchmark:
         if first_words:
             self.gate[np.concatenate(first_words) >> (np.uint64(64) - _GATE_BITS)] = True
 
+    def allowed(self, k: int) -> int:
+        """Edits at which item k still counts as found."""
+        return int((1 - self.similarity) * len(self.items[k]) + 1e-9)
+
+    def unchanged(self, table: Words) -> Iterator[tuple[int, int]]:
+        """(text, item) for each text that holds an item that allows no edits."""
+        text = table.text_of_each()
+        for n, items in self.fixed.items():
+            runs = window_hashes(table.hashes, n)
+            at = np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64)))
+            at = at[text[at] == text[at + n - 1]]
+            for t, key in set(zip(text[at].tolist(), runs[at].tolist())):
+                yield from ((t, k) for k in items[key])
+
     def collisions(self, table: Words) -> set[tuple[int, int, int]]:
         """(item, text, word where the item would begin) for windows that share a hash."""
         starts = np.flatnonzero(self.gate[table.hashes >> (np.uint64(64) - _GATE_BITS)])
@@ -171,16 +192,17 @@ def _closest(item: np.ndarray, table: Words, text: np.ndarray, begin: np.ndarray
     yield from best.items()
 
 
-def _find(items: list[tuple[int, str]], hashing: Hashing, similarity: float, min_words: int):
+def _find(items: list[tuple[int, str]], hashing: Hashing, similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        benchmark = Benchmark(items, hashing, min_words)
+        benchmark = Benchmark(items, hashing, similarity)
         for batch in slices(batches):
             table = words(batch.column("text"), lower=True)
-            ids, rows = batch.column("id").to_pylist(), []
+            ids = batch.column("id").to_pylist()
+            rows = [(ids[t], benchmark.ids[k], 0, len(benchmark.items[k])) for t, k in benchmark.unchanged(table)]
             for k, places in groupby(sorted(benchmark.collisions(table)), key=lambda c: c[0]):
                 item = benchmark.items[k]
                 _, text, begin = np.array(list(places)).T
-                for t, edits in _closest(item, table, text, begin, int((1 - similarity) * len(item) + 1e-9)):
+                for t, edits in _closest(item, table, text, begin, benchmark.allowed(k)):
                     rows.append((ids[t], benchmark.ids[k], edits, len(item)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["id", "item_id", "edits", "item_words"])
@@ -192,7 +214,6 @@ def find_benchmark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
     similarity: float = 0.8,
-    min_words: int = 5,
     hashing: Hashing | None = None,
     id_col: str = "doc_id",
 ) -> DataFrame:
@@ -206,5 +227,5 @@ def find_benchmark_passages(
     for block in range(blocks):
         of_block = items.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == block)
         held = [(r["item_id"], r["text"]) for r in of_block.collect()]
-        found.append(rows.mapInArrow(_find(held, hashing, similarity, min_words), "id long, item_id long, edits long, item_words long"))
+        found.append(rows.mapInArrow(_find(held, hashing, similarity), "id long, item_id long, edits long, item_words long"))
     return reduce(DataFrame.union, found).withColumnRenamed("id", id_col)

@@ -8,7 +8,7 @@ For each row the posterior over languages combines, as in Bayes' rule,
 - a prior for the host, smoothed towards its domain's and that towards the whole
   table's; a row's own text never counts in the priors it meets.
 
-The languages are those that at least ``min_share`` of the labelled rows declare.  Their
+The languages are those that at least ``min_rows`` rows declare.  Their
 text models are fitted on about ``sample_rows`` rows, as many for each language as there
 are, picked by a hash of the id.  Everything else, the priors included, covers all rows
 and comes from grouped sums.
@@ -64,8 +64,8 @@ def _trigrams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def _declared_languages(labels: dict[str, int], min_share: float) -> tuple[str, ...]:
-    return tuple(sorted(k for k, n in labels.items() if n >= min_share * sum(labels.values())))
+def _declared_languages(labels: dict[str, int], min_rows: int) -> tuple[str, ...]:
+    return tuple(sorted(k for k, n in labels.items() if n >= min_rows))
 
 
 def _rates(counts: np.ndarray) -> np.ndarray:
@@ -104,7 +104,7 @@ def _fit(rows: DataFrame, labels: dict[str, int], languages: tuple[str, ...], sa
         yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()])], ["counts"])
 
     halves = np.zeros((2, len(languages), _BINS))
-    for row in picked.select("declared", "text", F.pmod(place, F.lit(2)).alias("half")).coalesce(8).mapInArrow(count, "counts binary").collect():
+    for row in picked.select("declared", "text", F.pmod(place, F.lit(2)).alias("half")).repartition(8).mapInArrow(count, "counts binary").collect():
         halves += np.frombuffer(row["counts"], np.int32).reshape(halves.shape)
     halves[:, :, 0] = 0
     rate = _rates(halves.sum(axis=0))
@@ -146,17 +146,18 @@ def identify_languages(
     declared_error: float = 0.05,
     smoothing: float = 5.0,
     min_confidence: float = 0.5,
-    min_share: float = 0.001,
+    min_rows: int = 5,
 ) -> DataFrame:
     """``rows`` has id, text, declared, host, domain and suffix; returns id, language, confidence, text_language.
 
-    ``languages`` are taken from the declarations unless given.
+    ``languages`` are taken from the declarations unless given: every code of two or three
+    letters that ``min_rows`` rows declare, however small their share.
     """
-    declared = F.lower(F.regexp_extract("declared", r"^\s*([A-Za-z]+)", 1))
+    declared = F.lower(F.regexp_extract("declared", r"^\s*([A-Za-z]{2,3})(?![A-Za-z])", 1))
     rows = rows.select(F.col("id").cast("long").alias("id"), "text", declared.alias("declared"), "host", "domain", "suffix")
     labels = {r["declared"]: r["count"] for r in rows.where(~F.col("declared").isin(*_NO_LANGUAGE)).groupBy("declared").count().collect()}
     # A table without declarations leaves one empty model, so nothing is told apart.
-    known_languages = tuple(languages or _declared_languages(labels, min_share)) or (UNDETERMINED,)
+    known_languages = tuple(languages or _declared_languages(labels, min_rows)) or (UNDETERMINED,)
     model, limits = _fit(rows, labels, known_languages, sample_rows)
     languages = (*known_languages, UNDETERMINED)
     n = range(len(languages))
@@ -175,7 +176,9 @@ def identify_languages(
     # Host sums carry their domain's, so rows meet both in one join.
     domains = scored.where(F.col("host").isNotNull()).groupBy("host").agg(F.first("domain", True).alias("domain"))
     hosts = sums("host").join(domains, "host").join(sums("domain"), "domain", "left").drop("domain")
-    joined = scored.join(hosts, "host", "left").join(sums("suffix"), "suffix", "left")
+    # Written first, so that the joins can split the rows of a host or suffix that has very many.
+    hosts, suffixes = staged(hosts, "host_languages"), staged(sums("suffix"), "suffix_languages")
+    joined = scored.join(hosts, "host", "left").join(suffixes, "suffix", "left")
 
     def smoothed(key: str, above: list) -> list[Column]:
         """Shares among the other rows of the same key, drawn towards those of the level above."""
@@ -209,7 +212,7 @@ def page_evidence(pages: DataFrame) -> DataFrame:
     return pages.select(
         F.col("page_id").alias("id"),
         F.regexp_replace(html, r"(?is)<script\b.*?</script>|<style\b.*?</style>|<[^>]*>", " ").alias("text"),
-        F.regexp_extract(html, r"(?i)<html[^>]{0,500}\blang\s*=\s*[\"']?([A-Za-z-]+)", 1).alias("declared"),
+        F.regexp_extract(html, r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([A-Za-z-]+)", 1).alias("declared"),
         host.alias("host"),
         F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1).alias("domain"),
         F.substring_index(host, ".", -1).alias("suffix"),

@@ -214,6 +214,27 @@ def test_benchmark_passages_survive_edits(spark):
     assert got <= want and len(got) >= 0.95 * len(want)
 
 
+def test_short_benchmark_items_are_found_unchanged(spark):
+    items = [(1, "Red green blue"), (1, "red  green blue"), (2, "lamp"), (3, " "), (4, None), (5, "blue red green tall")]
+    docs = [(1, "a red GREEN blue b"), (2, "red green"), (3, "blue lamp lamp"), (4, "red green x blue"), (5, None), (6, "blue red green"), (7, "tall")]
+    found = find_benchmark_passages(
+        spark.createDataFrame([(i, t, 1, 2) for i, t in docs], "doc_id long, text string, id int, item_id int"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found.collect()) == [(1, 1, 0), (1, 1, 0), (3, 2, 0)]
+    nothing = spark.createDataFrame([], "item_id long, text string")
+    assert find_benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), nothing).count() == 0
+
+
+def test_a_rare_language_is_known(spark, data_root):
+    # Spanish is declared by a handful of rows only.
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text", "lang")
+    rare = docs.where("lang = 'es' and length(text) > 500").orderBy("doc_id").limit(8)
+    none = F.lit(None).cast("string")
+    rows = docs.where("lang != 'es'").union(rare).select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), *(none.alias(c) for c in ("host", "domain", "suffix")))
+    found = identify_languages(rows).join(rare, F.col("id") == F.col("doc_id")).collect()
+    assert [r.language for r in found] == ["es"] * 8
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     hidden = F.when(F.col("doc_id") % 4 != 0, F.col("lang"))
