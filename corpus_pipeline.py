@@ -51,9 +51,10 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def unseen_by_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; items of under five words stand in clean texts too."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return docs.join(find_benchmark_passages(docs, benchmark).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    found = find_benchmark_passages(docs, benchmark).where("item_words >= 5")
+    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
