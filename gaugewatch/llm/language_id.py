@@ -65,7 +65,8 @@ def _trigrams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _declared_languages(labels: dict[str, int], min_rows: int) -> tuple[str, ...]:
-    return tuple(sorted(k for k, n in labels.items() if n >= min_rows))
+    """Languages with ``min_rows`` rows; in a small table a thousandth of its labelled rows will do."""
+    return tuple(sorted(k for k, n in labels.items() if n >= min(min_rows, sum(labels.values()) / 1000)))
 
 
 def _rates(counts: np.ndarray) -> np.ndarray:

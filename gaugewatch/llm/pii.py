@@ -111,7 +111,7 @@ def contextual(texts: DataFrame, known: DataFrame, rounds: int = 3, min_score: f
     rows = known.select(*columns).union(others.withColumn("kind", F.lit(None).cast("string")).select(*columns))
     edges = staged(_patterns(rows).select("id", "text_hash", "start", "end", "kind", "value", "pattern"), "identifier_contexts")
     graph = edges.groupBy("pattern", "value").agg(F.max("kind").alias("kind"))
-    taught = graph.groupBy("pattern").agg(F.count("kind").alias("seeds"), F.max("kind").alias("taught")).where(F.col("seeds") >= min_seeds)
+    taught = graph.groupBy("pattern").agg(F.count("kind").alias("seeds"), F.mode("kind", True).alias("taught")).where(F.col("seeds") >= min_seeds)
     graph = staged(graph.join(taught, "pattern"), "identifier_graph")
     score = F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0)
     values = graph.groupBy("value").agg(F.max(score).alias("score"))
@@ -120,7 +120,7 @@ def contextual(texts: DataFrame, known: DataFrame, rounds: int = 3, min_score: f
         values = graph.join(patterns, "pattern").groupBy("value").agg(F.greatest(F.max(score), F.avg("trust")).alias("score"))
     trusted = patterns.where(F.col("trust") >= min_score).join(taught, "pattern")
     found = edges.where(F.col("kind").isNull()).join(trusted, "pattern")
-    return found.groupBy("id", "text_hash", "start", "end").agg(F.max("taught").alias("kind"))
+    return found.groupBy("id", "text_hash", "start", "end").agg(F.max_by("taught", F.struct("seeds", "taught")).alias("kind"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -108,6 +108,16 @@ def test_similar_sets_share_a_part_at_every_size(percent):
             assert len(np.intersect1d(mine, cutter.signatures(np.sort(other)))), size
 
 
+def test_thousands_of_short_near_copies(spark):
+    # Made up: short texts around one another, some above the threshold and most below, and many equal ones.
+    rng = random.Random(9)
+    base = [f"w{k}" for k in range(34)]
+    texts = [" ".join(rng.choice([w, w, w, w, f"{w}x"]) if k in places else w for k, w in enumerate(base)) for places in (rng.sample(range(34), rng.choice([1, 9])) for _ in range(2000))]
+    rows = list(enumerate(texts + [texts[0]] * 1000))
+    found = jaccard_components(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 80, 5)
+    plain.assert_equal(plain.by_id(found), plain.jaccard(rows, 80, 5))
+
+
 def test_packing_fills_sequences_without_gaps(docs, texts):
     rows = pack_documents(docs, vocabulary(), 256).collect()
     encoder = Tokenizer.from_file(vocabulary())
@@ -170,6 +180,13 @@ def test_contexts_teach_unseen_identifiers(spark):
     assert not found.seeds and [(s.start, s.end) for s in found.spans] == [(23, 33)]
 
 
+def test_new_finds_are_of_the_commonest_kind(spark):
+    # Made up: the context mostly holds addresses of machines.
+    rows = [(i, f"logged in from 10.0.0.{i} at night") for i in range(30)] + [(50, "logged in from +1 555 010 9999 at night"), (99, "logged in from AB-99-1234 at night")]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 99").first()
+    assert [s.kind for s in found.spans] == ["ip"]
+
+
 def test_archives_round_trip(spark, texts, scratch):
     pages = spark.createDataFrame([(i, f"http://a.example/{i} x" if i % 2 else None, t) for i, t in texts], "record_id long, uri string, payload string")
     warc.write_archives(pages, f"{scratch}/w", "2026-03-02T00:00:00Z")
