@@ -82,6 +82,14 @@ def _rows(models: DataFrame) -> list[RegisteredModel]:
     return out
 
 
+def runnable(models: DataFrame) -> DataFrame:
+    """Registry rows that can run: a dense network needs all its weight lists."""
+    weights = F.lit(True)
+    for c in ("w1", "b1", "w2", "b2"):
+        weights = weights & F.col(c).isNotNull()
+    return models.filter((F.col("kind") != "dense") | weights)
+
+
 def load_registry(models: DataFrame, model_ids: DataFrame | None = None) -> dict[int, RegisteredModel]:
     """Registry rows by model_id; with ``model_ids``, only those in use."""
     if model_ids is not None:

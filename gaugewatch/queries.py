@@ -10,22 +10,26 @@ read back.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewatch.functions.formats import alert_header, alert_line, reading_line, score_line
+from gaugewatch.models import training
 from gaugewatch.models.arrays import BatchModel, last_value_batch, mean_of, ramp_batch, window_mean_batch
 from gaugewatch.models.native import WindowMean
 from gaugewatch.models.registry import find_model
 from gaugewatch.operators import ensemble as ens
 from gaugewatch.operators import filters, scoring, tensors, windows
 from gaugewatch.operators.forecast import forecast as run_forecast
+from gaugewatch.plans import backtest
 from gaugewatch.plans import detect as det
 from gaugewatch.plans import incidents
 from gaugewatch.plans import incremental
 from gaugewatch.plans import registered as reg
 from gaugewatch.plans import reports
-from gaugewatch.schema import DEFAULTS, FEATURES, PRED_FEATURES, DetectorParams
+from gaugewatch.schema import DEFAULTS, FEATURES, MODELS_SCHEMA, PRED_FEATURES, DetectorParams
 from gaugewatch.session import ensure_checkpoint_dir, run_dir
 from gaugewatch.sinks import tables, text
 from gaugewatch.sources import legacy
@@ -38,6 +42,12 @@ KEYS = ["sensor_id"]
 REPLICAS = 3
 # Stride of the strided-window job.
 STRIDE = 3
+# Sensors whose id is divisible by this only test a trained network.
+TEST_SENSORS = 5
+TRAINED_SCHEMA = (
+    "hidden int, w1 array<float>, b1 array<float>, w2 array<float>, b2 array<float>, n_train long, n_test long, "
+    "train_rmse double, test_rmse double, base_train_rmse double, base_test_rmse double"
+)
 # Batches of the incremental detector job.
 INCREMENTAL_RUNS = 3
 
@@ -338,6 +348,24 @@ def registered_model_forecasts(spark: SparkSession, d: str) -> DataFrame:
     return _forecast_cols(reg.registered_forecasts(_clean(spark, d), _sensors(spark, d), _models(spark, d)), "model_id")
 
 
+def backtest_models(spark: SparkSession, d: str) -> DataFrame:
+    """Every registered model tried on every sensor's stored readings, ranked per sensor by how far it misses."""
+    return backtest.backtest_models(_clean(spark, d), _sensors(spark, d), _models(spark, d))
+
+
+def train_forecast_model(spark: SparkSession, d: str) -> DataFrame:
+    """A dense network learned from all sensors' readings, stored as a registry table that the detector can load."""
+    base = run_dir(spark, "train_forecast_model")
+    size = DEFAULTS.window_size
+    training.example_chunks(_clean(spark, d), size, DEFAULTS.horizon_ms, TEST_SENSORS).write.parquet(f"{base}/examples")
+    trained = training.train_dense(spark.read.parquet(f"{base}/examples"), size)
+    if trained is None:
+        return spark.createDataFrame([], TRAINED_SCHEMA)
+    row = training.registry_row(trained.weights, 1, "trained_dense", 1, datetime.now(timezone.utc))
+    spark.createDataFrame([row], MODELS_SCHEMA).write.parquet(f"{base}/forecast_models")
+    return spark.createDataFrame([trained.summary()], TRAINED_SCHEMA)
+
+
 def model_alert_comparison(spark: SparkSession, d: str) -> DataFrame:
     """Registered models compared by how far their forecasts miss and how often they alert."""
     _, scores = reg.detect_registered(_staged_readings(spark, d), _sensors(spark, d), _models(spark, d))
