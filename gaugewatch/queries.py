@@ -36,12 +36,15 @@ from gaugewatch.sources import legacy
 from gaugewatch.sources import readings as src
 from gaugewatch.streaming import jobs as streams
 from gaugewatch.streaming.registered import RegisteredDetector
+from gaugewatch.streaming.timely import TimelyEnsemble
 
 KEYS = ["sensor_id"]
 # Replica count of the ensemble jobs.
 REPLICAS = 3
 # Stride of the strided-window job.
 STRIDE = 3
+# Landings in which the ensemble by emission takes its forecasts.
+LANDINGS = 3
 # Sensors whose id is divisible by this only test a trained network.
 TEST_SENSORS = 5
 TRAINED_SCHEMA = (
@@ -588,6 +591,22 @@ def stream_lateness(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.parquet(f"{base}/averaged")
 
 
+def stream_ensemble_by_emission(spark: SparkSession, d: str) -> DataFrame:
+    """Replica forecasts averaged in the order of their emission, late ones dropped; the stream resumes for each landing."""
+    base = run_dir(spark, "stream_ensemble_by_emission")
+    forecasts = _replica_forecasts(spark, d)
+    cuts = [i / LANDINGS for i in range(1, LANDINGS)]
+    emitted = F.unix_micros("emitted_ts")
+    bounds = forecasts.agg(F.percentile_approx(emitted, cuts)).first()[0] or []
+    job = TimelyEnsemble(f"{base}/ensemble", REPLICAS)
+    # How many of the bounds lie before a forecast's emission is the landing that it comes in.
+    landing = sum(((emitted > b).cast("int") for b in bounds), F.lit(0))
+    for i in range(len(bounds) + 1):
+        forecasts.where(landing == i).write.mode("append").parquet(f"{base}/landed")
+        job.run(spark, f"{base}/landed")
+    return job.averaged(spark)
+
+
 def stream_late_forecasts(spark: SparkSession, d: str) -> DataFrame:
     """The replica forecasts that came too late for their bucket, and by how much."""
     base = run_dir(spark, "stream_late_forecasts")
