@@ -127,6 +127,23 @@ summed AS (
 )
 SELECT * EXCLUDE (apart), [{_list("'{f}'")}][list_position(apart, list_max(apart))] AS top_feature FROM summed"""
 
+ALERT_LIMITS = f"""WITH {_SCORES},
+halved AS (
+  SELECT sensor_id, distance, row_number() OVER (PARTITION BY sensor_id ORDER BY ts_ms, data_id, pred_data_id)
+         <= count(*) OVER (PARTITION BY sensor_id) // 2 AS calibrates
+  FROM scores WHERE NOT isnan(distance)
+),
+own AS (
+  SELECT sensor_id, list_reverse_sort(list(distance))[count(*) // 1000 + 1] AS own_limit
+  FROM halved WHERE calibrates GROUP BY sensor_id
+),
+fleet AS (SELECT list_reverse_sort(list(distance))[count(*) // 1000 + 1] AS fleet_limit FROM halved WHERE calibrates)
+SELECT sensor_id, count(*) FILTER (calibrates) AS n_calibration, count(*) FILTER (NOT calibrates) AS n_test,
+       own_limit, fleet_limit, count(*) FILTER (NOT calibrates AND distance > 41) AS alerts_now,
+       CASE WHEN own_limit IS NOT NULL THEN count(*) FILTER (NOT calibrates AND distance > own_limit) END AS alerts_own,
+       CASE WHEN fleet_limit IS NOT NULL THEN count(*) FILTER (NOT calibrates AND distance > fleet_limit) END AS alerts_fleet
+FROM halved LEFT JOIN own USING (sensor_id) CROSS JOIN fleet GROUP BY sensor_id, own_limit, fleet_limit"""
+
 BLIND_SPOTS = f"""WITH {_SCORES},
 seen AS (SELECT sensor_id, data_id, bool_or(NOT isnan(distance)) AS judged FROM scores GROUP BY ALL),
 marked AS (

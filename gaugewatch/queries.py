@@ -27,6 +27,7 @@ from gaugewatch.plans import backtest
 from gaugewatch.plans import detect as det
 from gaugewatch.plans import incidents
 from gaugewatch.plans import incremental
+from gaugewatch.plans import limits
 from gaugewatch.plans import registered as reg
 from gaugewatch.plans import reports
 from gaugewatch.schema import DEFAULTS, FEATURES, MODELS_SCHEMA, PRED_FEATURES, DetectorParams
@@ -319,6 +320,12 @@ def alert_incidents(spark: SparkSession, d: str) -> DataFrame:
     return incidents.alert_incidents(det.detect_anomalies(_staged_readings(spark, d), KEYS).alerts, KEYS)
 
 
+def calibrate_alert_limits(spark: SparkSession, d: str) -> DataFrame:
+    """For each sensor the distance above which to alert, learned from its earlier scores and tried on the later ones."""
+    scores = det.detect_anomalies(_staged_readings(spark, d), KEYS).scores
+    return limits.alert_limits(limits.calibration_rows(scores.checkpoint()).checkpoint())
+
+
 def detector_blind_spots(spark: SparkSession, d: str) -> DataFrame:
     """Stretches of clean readings that got no score or only NaN, where the detector could not have raised an alert."""
     result = det.detect_anomalies(_staged_readings(spark, d), KEYS)
