@@ -25,6 +25,7 @@ from gaugewatch.operators import filters, scoring, tensors, windows
 from gaugewatch.operators.forecast import forecast as run_forecast
 from gaugewatch.plans import backtest
 from gaugewatch.plans import detect as det
+from gaugewatch.plans import drift
 from gaugewatch.plans import incidents
 from gaugewatch.plans import incremental
 from gaugewatch.plans import limits
@@ -326,6 +327,14 @@ def calibrate_alert_limits(spark: SparkSession, d: str) -> DataFrame:
     return limits.alert_limits(limits.calibration_rows(scores.checkpoint()).checkpoint())
 
 
+def deployed_model_drift(spark: SparkSession, d: str) -> DataFrame:
+    """Hour by hour, whether each deployed model still beats the window mean and whether its errors have changed."""
+    readings = _staged_readings(spark, d)
+    deployed = scoring.score(filters.clean_readings(readings), ensemble_mean(spark, d), KEYS)
+    errors = drift.excess_errors(deployed, det.detect_anomalies(readings, KEYS).scores, _sensors(spark, d))
+    return drift.model_drift(errors.checkpoint())
+
+
 def detector_blind_spots(spark: SparkSession, d: str) -> DataFrame:
     """Stretches of clean readings that got no score or only NaN, where the detector could not have raised an alert."""
     result = det.detect_anomalies(_staged_readings(spark, d), KEYS)
