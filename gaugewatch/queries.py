@@ -23,7 +23,7 @@ from gaugewatch.models.registry import find_model
 from gaugewatch.operators import ensemble as ens
 from gaugewatch.operators import filters, scoring, tensors, windows
 from gaugewatch.operators.forecast import forecast as run_forecast
-from gaugewatch.plans import backtest
+from gaugewatch.plans import audit, backtest
 from gaugewatch.plans import detect as det
 from gaugewatch.plans import drift
 from gaugewatch.plans import incidents
@@ -519,6 +519,12 @@ def ingest_legacy_scores(spark: SparkSession, d: str) -> DataFrame:
     return legacy.parse_score_lines(src.read_reading_lines(spark, _path(d, "reading_lines")))
 
 
+def audit_legacy_runs(spark: SparkSession, d: str) -> DataFrame:
+    """Per old run the scores and alerts that don't fit its readings, its forecasts or one another."""
+    ensure_checkpoint_dir(spark)
+    return audit.audit_runs(ingest_legacy_lines(spark, d), ingest_legacy_scores(spark, d).checkpoint())
+
+
 def rescore_legacy_runs(spark: SparkSession, d: str) -> DataFrame:
     """The window-mean detector re-run over readings recovered from old run folders."""
     parsed, _ = legacy.parse_reading_lines(src.read_reading_lines(spark, _path(d, "reading_lines")))
