@@ -110,3 +110,15 @@ def test_stream_ensemble_emits_on_quorum(spark, scratch):
     jobs.replica_ensemble_stage(spark, _source_glob(src), out, chk)
     rows = spark.read.parquet(out).collect()
     assert [(r.bucket_start_ms, r.temperature) for r in rows] == [(1000, 3.0)]
+
+
+def test_buckets_of_a_sensor_share_one_state(spark, scratch):
+    from tests.test_lateness import forecast, land
+
+    for replicas in ((0, 1), (2, 3)):
+        rows = [forecast(100 * b, r, r) | {"temperature": float(b + r)} for b in range(300) for r in replicas]
+        land(spark, f"{scratch}/in", rows)
+    query = jobs.replica_ensemble_stage(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/chk", max_files=1)
+    got = {r.bucket_start_ms: r.temperature for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == {100 * b: b + 1.0 for b in range(300)}
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
