@@ -5,6 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from gaugewatch.queries import stream_lateness
 from gaugewatch.schema import FEATURES, REPLICA_FORECASTS_SCHEMA
 from gaugewatch.sinks.tables import read_flagged
 from gaugewatch.streaming import jobs
@@ -62,3 +63,11 @@ def test_replica_ensemble_survives_late_forecasts(spark, scratch):
         land(spark, source, rows)
     jobs.replica_ensemble_stage(spark, source, f"{out}/averaged", f"{out}/_chk", max_files=1)
     assert spark.read.parquet(f"{out}/averaged").count() == 0
+
+
+def test_no_sensor_is_held_to_the_progress_of_others(spark, scratch):
+    hours = [0, 5, 10]
+    rows = [forecast(h * 3_600_000, h * 3_600_000 + r, r, sensor) for sensor in range(40) for h in hours for r in range(3)]
+    rows = spark.createDataFrame([tuple(r[c] for c in REPLICA_FORECASTS_SCHEMA.names) for r in rows], REPLICA_FORECASTS_SCHEMA)
+    rows.coalesce(1).toPandas().to_parquet(f"{scratch}/replica_forecasts.parquet", coerce_timestamps="us")
+    assert stream_lateness(spark, scratch).count() == 40 * len(hours)
