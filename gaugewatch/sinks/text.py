@@ -2,7 +2,8 @@
 
 A run writes five outputs under its output folder: ``clean``, ``outliers``,
 ``predictions``, ``scores`` and ``alerts``.  Starting a run replaces those five
-folders and nothing else; within a run the writer appends.
+folders and nothing else; within a run the writer appends.  Files are compressed with
+gzip, to about a third of their lines' size; ``spark.read.text`` reads them as they are.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ def write_lines(lines: DataFrame, path: str, keys: Sequence[str] = ("sensor_id",
     if keys:
         lines = lines.hint("rebalance", *keys)
     writer = lines.select(*keys, "line").write.mode(mode).option("maxRecordsPerFile", MAX_LINES_PER_FILE)
+    writer = writer.option("compression", "gzip")
     if keys:
         writer = writer.partitionBy(*keys)
     writer.text(path)

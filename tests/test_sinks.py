@@ -1,5 +1,8 @@
 """The job's five text outputs hold exactly the formatted rows, and a new run replaces them."""
 
+import datetime
+import glob
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -7,6 +10,8 @@ from pyspark.sql import functions as F
 from gaugewatch import queries as Q
 from gaugewatch.functions.formats import alert_header, alert_line, reading_line, score_line
 from gaugewatch.plans.detect import detect_anomalies, run_detection
+from gaugewatch.schema import FEATURES, RAW_READINGS_SCHEMA
+from gaugewatch.sinks import text
 from gaugewatch.sources.readings import ingest_readings, read_sensor_readings
 
 
@@ -49,3 +54,24 @@ def test_alert_pairs_are_adjacent(spark, data_root):
     rows = Q.sink_alerts(spark, f"{data_root}/sf0.01").collect()
     assert rows and Counter(r.seq for r in rows)[1] == Counter(r.seq for r in rows)[2]
     assert all(r.line.startswith("[WARNING]") == (r.seq == 1) for r in rows)
+
+
+def test_text_files_are_compressed(spark, scratch):
+    lines = spark.range(2000).select(F.lit(1).alias("sensor_id"), reading_text().alias("line"))
+    text.write_lines(lines, f"{scratch}/out")
+    written = sum(os.path.getsize(f) for f in glob.glob(f"{scratch}/out/*/part-*"))
+    back = text.read_lines(spark, f"{scratch}/out")
+    assert Counter(r.line for r in back.collect()) == Counter(r.line for r in lines.collect())
+    assert written < back.agg(F.sum(F.length("line"))).first()[0] / 2
+
+
+def reading_text():
+    return F.format_string("%d, %d, [1.00, 2.00, 3.00, 4.00, 5.00]", F.col("id"), F.col("id") * 100)
+
+
+def test_readings_are_staged_without_unused_columns(spark, scratch):
+    rows = [(1, 1, i, 100 * i, *[2.0] * len(FEATURES), datetime.datetime(2026, 3, 2)) for i in range(5)]
+    spark.createDataFrame(rows, RAW_READINGS_SCHEMA).write.parquet(f"{scratch}/sensor_readings.parquet")
+    staged = Q._staged_readings(spark, scratch)
+    assert staged.columns == ["sensor_id", "data_id", "ts_ms", *FEATURES]
+    assert sorted(r.data_id for r in staged.collect()) == list(range(5))
