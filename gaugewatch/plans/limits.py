@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from gaugewatch.operators.windows import number_series
 from gaugewatch.schema import DEFAULTS
 
+# What a calibration needs of the scores.
+SCORE_COLUMNS = ("sensor_id", "ts_ms", "data_id", "pred_data_id", "distance")
 # Of this many calibration scores, one may lie above the limit.
 SCORES_PER_ALERT = 1000
 # Classes per unit of log(1 + value), coarse ones first.
@@ -45,7 +47,7 @@ def nth_largest(counted: DataFrame, keys: Sequence[str], skipped: Column) -> Dat
 
 def calibration_rows(scores: DataFrame) -> DataFrame:
     """Scores with a distance, and whether each is in the earlier half of its sensor's, which calibrates."""
-    rows = scores.where(~F.isnan("distance")).select("sensor_id", "ts_ms", "data_id", "pred_data_id", "distance")
+    rows = scores.where(~F.isnan("distance")).select(*SCORE_COLUMNS)
     numbered = number_series(rows, ["sensor_id"], ["ts_ms", "data_id", "pred_data_id"], F.floor(F.col("ts_ms") / BLOCK_MS))
     totals = rows.groupBy("sensor_id").agg(F.count("*").alias("total"))
     calibrates = F.col("n") <= F.floor(F.col("total") / 2)

@@ -1,11 +1,14 @@
 """Alert limits against sorted lists."""
 
+import datetime
 import math
 import random
 
 from pyspark.sql import functions as F
 
-from gaugewatch.plans.limits import alert_limits, nth_largest
+from gaugewatch import queries as Q
+from gaugewatch.plans.limits import SCORE_COLUMNS, alert_limits, nth_largest
+from gaugewatch.schema import FEATURES, RAW_READINGS_SCHEMA
 
 
 def test_nth_largest_of_crowded_and_extreme_values(spark):
@@ -31,3 +34,13 @@ def test_limits_without_calibration_rows(spark):
     got = {r.sensor_id: tuple(r)[1:] for r in alert_limits(spark.createDataFrame(rows, schema)).collect()}
     assert got == {1: (0, 1, None, 2497.0, 1, None, 0), 2: (2500, 3, 2497.0, 2497.0, 2, 1, 1)}
     assert alert_limits(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_calibration_stages_only_what_it_needs_of_scores(spark, scratch, monkeypatch):
+    rows = [(1, 1, i, 100 * i, *[2.0] * len(FEATURES), datetime.datetime(2026, 3, 2)) for i in range(1, 141)]
+    spark.createDataFrame(rows, RAW_READINGS_SCHEMA).write.parquet(f"{scratch}/sensor_readings.parquet")
+    staged, stage = {}, Q._staged
+    monkeypatch.setattr(Q, "_staged", lambda spark, rows, name: staged.setdefault(name, stage(spark, rows, name)))
+    (row,) = Q.calibrate_alert_limits(spark, scratch).collect()
+    assert staged["staged_scores"].columns == list(SCORE_COLUMNS)
+    assert (row.n_calibration, row.n_test, row.own_limit) == (5, 6, 0.0)
