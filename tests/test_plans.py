@@ -2,8 +2,10 @@
 
 from gaugewatch import queries as Q
 from gaugewatch.models.native import WindowMean
-from gaugewatch.plans.detect import detect_anomalies
+from gaugewatch.plans.detect import detect_anomalies, ensemble_forecast
+from gaugewatch.schema import FEATURES, DetectorParams
 from gaugewatch.sources.readings import ingest_readings, read_sensor_readings
+from tests.fixtures import READING_DDL
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -36,3 +38,17 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 def test_batch_models_use_grouped_pandas_not_row_udfs(spark, data_root):
     plan = _plan(Q.forecast_python_model(spark, f"{data_root}/sf0.001"))
     assert "FlatMapGroupsInPandas" in plan and "BatchEvalPython" not in plan
+
+
+def test_replicas_share_one_shuffled_copy_of_their_readings(spark):
+    rows = [(1, i, 100 * i, *[float(i % (7 + j)) for j in range(5)]) for i in range(1, 31)]
+    readings = spark.createDataFrame(rows, READING_DDL)
+    values = lambda df: sorted((r.data_id, r.ts_ms, *[round(r[f], 9) for f in FEATURES]) for r in df.collect())
+    for model in (None, WindowMean()):
+        one, three = (
+            ensemble_forecast(readings, ["sensor_id"], model, DetectorParams(window_size=5, replicas=n), one_per_bucket=False)
+            for n in (1, 3)
+        )
+        keys = [line.split("hashpartitioning", 1)[1] for line in _plan(three).splitlines() if "hashpartitioning" in line]
+        assert keys and not any("replica" in k for k in keys)
+        assert values(three) == values(one) and len(values(one)) == 26
