@@ -28,6 +28,14 @@ def test_default_detector_runs_numpy_per_chunk_and_no_single_partition(spark, da
     assert "SinglePartition" not in plan
 
 
+def test_neighbours_of_a_series_are_shuffled_together_and_models_read_float32(spark, data_root):
+    raw = read_sensor_readings(spark, f"{data_root}/sf0.001/sensor_readings.parquet")
+    plan = _plan(detect_anomalies(ingest_readings(raw)).forecasts)
+    keys = [line.split("hashpartitioning(", 1)[1].split(")")[0] for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert keys and not any("data_id" in k or "ts_ms" in k for k in keys)
+    assert "as float) AS pressure" in plan
+
+
 def test_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(Q.rejected_readings(spark, f"{data_root}/sf0.01").select("sensor_id", "reason"))
     assert "ReadSchema: struct<sensor_id:bigint,data_id:bigint,ts_ms:bigint>" in plan

@@ -65,6 +65,16 @@ def test_text_files_are_compressed(spark, scratch):
     assert written < back.agg(F.sum(F.length("line"))).first()[0] / 2
 
 
+def test_lines_of_stored_tables_are_written_where_they_are_read(spark, scratch):
+    rows = spark.range(0, 4000, 1, 4).select(F.floor(F.col("id") / 1000).alias("sensor_id"), reading_text().alias("line"))
+    text.write_lines(rows, f"{scratch}/out", gathered=True)
+    # Each of the four tasks held one sensor, and wrote it.
+    parts = [os.path.basename(f).split("-")[1] for f in sorted(glob.glob(f"{scratch}/out/*/part-*"))]
+    assert parts == ["00000", "00001", "00002", "00003"]
+    back = text.read_lines(spark, f"{scratch}/out")
+    assert Counter((r.sensor_id, r.line) for r in back.collect()) == Counter((r.sensor_id, r.line) for r in rows.collect())
+
+
 def reading_text():
     return F.format_string("%d, %d, [1.00, 2.00, 3.00, 4.00, 5.00]", F.col("id"), F.col("id") * 100)
 
